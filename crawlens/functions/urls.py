@@ -8,7 +8,7 @@ built-in functions so that resolving hundreds of links per page stays in the JVM
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
@@ -52,33 +52,56 @@ def _drop_bare_tail(url: Column) -> Column:
     return F.when(no_hash.contains("#"), no_hash).otherwise(F.regexp_replace(no_hash, r"\?$", ""))
 
 
-def resolve(base: Column, link: Column) -> Column:
-    """Resolve ``link`` against the absolute URL ``base``; null when the link is null."""
-    b_scheme = F.regexp_extract(base, rf"^({_SCHEME})", 1)
-    b_auth = F.regexp_extract(base, rf"^{_SCHEME}(//[^/?#]*)", 1)
-    b_path = F.regexp_extract(base, rf"^(?:{_SCHEME})?(?://[^/?#]*)?([^?#]*)", 1)
-    b_no_frag = F.regexp_extract(base, r"^([^#]*)", 1)
-
-    l_path = F.regexp_extract(link, r"^([^?#]*)", 1)
-    l_rest = F.regexp_extract(link, r"^[^?#]*(.*)$", 1)
-    net_path = F.regexp_extract(link, r"^//[^/?#]*([^?#]*)", 1)
-    net_rest = F.regexp_extract(link, r"^//[^/?#]*[^?#]*(.*)$", 1)
-    net_auth = F.regexp_extract(link, r"^(//[^/?#]*)", 1)
-
-    merged = F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), l_path)).otherwise(
-        F.concat(F.regexp_replace(b_path, "[^/]*$", ""), l_path)
+def with_resolved(df: DataFrame, base: str, link: str, out: str) -> DataFrame:
+    """Adds column ``out``: ``link`` resolved against the absolute URL in ``base``.
+
+    The parts of both URLs are computed as named intermediate columns, one projection
+    after another, so the optimizer keeps each part as one shared value instead of
+    copying a large expression into every place that uses it.
+    """
+    b, lk = F.col(base), F.col(link)
+    parts = df.withColumns({
+        "_rs_scheme": F.regexp_extract(b, rf"^({_SCHEME})", 1),
+        "_rs_auth": F.regexp_extract(b, rf"^{_SCHEME}(//[^/?#]*)", 1),
+        "_rs_bpath": F.regexp_extract(b, rf"^(?:{_SCHEME})?(?://[^/?#]*)?([^?#]*)", 1),
+        "_rs_bnofrag": F.regexp_extract(b, r"^([^#]*)", 1),
+        "_rs_form": F.when(lk.isNull(), F.lit(None))
+        .when(has_scheme(lk), F.lit("scheme"))
+        .when(lk == "", F.lit("empty"))
+        .when(lk.startswith("//"), F.lit("net"))
+        .when(lk.startswith("#"), F.lit("fragment"))
+        .when(lk.startswith("?"), F.lit("query"))
+        .when(lk.startswith("/"), F.lit("absolute"))
+        .otherwise(F.lit("relative")),
+        "_rs_lauth": F.regexp_extract(lk, r"^(//[^/?#]*)", 1),
+        "_rs_lpath": F.regexp_extract(lk, r"^(?://[^/?#]*)?([^?#]*)", 1),
+        "_rs_lrest": F.regexp_extract(lk, r"^(?://[^/?#]*)?[^?#]*(.*)$", 1),
+    })
+    form, bpath = F.col("_rs_form"), F.col("_rs_bpath")
+    merged = F.when((F.col("_rs_auth") != "") & (bpath == ""), F.concat(F.lit("/"), F.col("_rs_lpath"))).otherwise(
+        F.concat(F.regexp_replace(bpath, "[^/]*$", ""), F.col("_rs_lpath"))
+    )
+    path_in = (
+        F.when(form.isin("net", "absolute"), F.col("_rs_lpath"))
+        .when(form == "relative", merged)
     )
-    resolved = (
-        F.when(link.isNull(), F.lit(None).cast("string"))
-        .when(has_scheme(link), link)
-        .when(link == "", base)
-        .when(link.startswith("//"), F.concat(b_scheme, net_auth, F.when(net_path == "", F.lit("")).otherwise(remove_dot_segments(net_path)), net_rest))
-        .when(link.startswith("#"), F.concat(b_no_frag, link))
-        .when(link.startswith("?"), F.concat(b_scheme, b_auth, b_path, link))
-        .when(link.startswith("/"), F.concat(b_scheme, b_auth, remove_dot_segments(l_path), l_rest))
-        .otherwise(F.concat(b_scheme, b_auth, remove_dot_segments(merged), l_rest))
+    staged = parts.withColumn("_rs_pin", path_in)
+    pin = F.col("_rs_pin")
+    staged = staged.withColumn("_rs_pout", F.when((pin.isNull()) | (pin == ""), pin).otherwise(remove_dot_segments(pin)))
+    scheme, auth, pout, rest = F.col("_rs_scheme"), F.col("_rs_auth"), F.col("_rs_pout"), F.col("_rs_lrest")
+    joined = (
+        F.when(form == "scheme", lk)
+        .when(form == "empty", b)
+        .when(form == "net", F.concat(scheme, F.col("_rs_lauth"), pout, rest))
+        .when(form == "fragment", F.concat(F.col("_rs_bnofrag"), lk))
+        .when(form == "query", F.concat(scheme, auth, bpath, lk))
+        .when(form.isin("absolute", "relative"), F.concat(scheme, auth, pout, rest))
     )
-    return F.when(has_scheme(link) | (link == ""), resolved).otherwise(_drop_bare_tail(resolved))
+    staged = staged.withColumn("_rs_joined", joined)
+    j = F.col("_rs_joined")
+    final = F.when(form.isin("scheme", "empty"), j).otherwise(_drop_bare_tail(j))
+    temps = [c for c in staged.columns if c.startswith("_rs_")]
+    return staged.withColumn(out, final).drop(*temps)
 
 
 def http_host(url: Column) -> Column:
