@@ -92,9 +92,10 @@ class CrawlTable:
                 )
             body = T.StructType([f for f in self.schema.fields if f.name != "crawl"])
             for crawl in crawls:
-                if crawl not in counts:
+                part = f"{self.path}/crawl={crawl}"
+                if crawl not in counts and _exists(self.spark, part):
                     # Overwriting the partition folder with no rows removes the old crawl.
-                    self.spark.createDataFrame([], body).write.mode("overwrite").parquet(f"{self.path}/crawl={crawl}")
+                    self.spark.createDataFrame([], body).write.mode("overwrite").parquet(part)
             self._log({c: counts.get(c, 0) for c in crawls})
             return {c: counts.get(c, 0) for c in crawls}
         finally:
