@@ -30,6 +30,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from crawlens.config import EMOTIONS, NEGATIVE_EMOTIONS
 from crawlens.functions.text import letter_tokens
@@ -126,7 +127,7 @@ def model_summary(texts: DataFrame, model_factory: Callable[[], Callable], batch
 
         return run
 
-    summarize_udf = predict_batch_udf(make_predict, return_type="string", batch_size=batch_size)
+    summarize_udf = predict_batch_udf(make_predict, return_type=StringType(), batch_size=batch_size)
     return texts.select("crawl", "url", summarize_udf(F.translate("text", "/", " ")).alias("summary"))
 
 
