@@ -60,22 +60,27 @@ def with_resolved(df: DataFrame, base: str, link: str, out: str) -> DataFrame:
     copying a large expression into every place that uses it.
     """
     b, lk = F.col(base), F.col(link)
-    parts = df.withColumns({
-        "_rs_scheme": F.regexp_extract(b, rf"^({_SCHEME})", 1),
-        "_rs_auth": F.regexp_extract(b, rf"^{_SCHEME}(//[^/?#]*)", 1),
-        "_rs_bpath": F.regexp_extract(b, rf"^(?:{_SCHEME})?(?://[^/?#]*)?([^?#]*)", 1),
-        "_rs_bnofrag": F.regexp_extract(b, r"^([^#]*)", 1),
-        "_rs_form": F.when(lk.isNull(), F.lit(None))
+    form_of = (
+        F.when(lk.isNull(), F.lit(None))
         .when(has_scheme(lk), F.lit("scheme"))
         .when(lk == "", F.lit("empty"))
         .when(lk.startswith("//"), F.lit("net"))
         .when(lk.startswith("#"), F.lit("fragment"))
         .when(lk.startswith("?"), F.lit("query"))
         .when(lk.startswith("/"), F.lit("absolute"))
-        .otherwise(F.lit("relative")),
-        "_rs_lauth": F.regexp_extract(lk, r"^(//[^/?#]*)", 1),
-        "_rs_lpath": F.regexp_extract(lk, r"^(?://[^/?#]*)?([^?#]*)", 1),
-        "_rs_lrest": F.regexp_extract(lk, r"^(?://[^/?#]*)?[^?#]*(.*)$", 1),
+        .otherwise(F.lit("relative"))
+    )
+    with_form = df.withColumn("_rs_form", form_of)
+    # Absolute links (most of them) and empty links need no parts: skip the expressions.
+    needs = ~F.col("_rs_form").isin("scheme", "empty")
+    parts = with_form.withColumns({
+        "_rs_scheme": F.when(needs, F.regexp_extract(b, rf"^({_SCHEME})", 1)),
+        "_rs_auth": F.when(needs, F.regexp_extract(b, rf"^{_SCHEME}(//[^/?#]*)", 1)),
+        "_rs_bpath": F.when(needs, F.regexp_extract(b, rf"^(?:{_SCHEME})?(?://[^/?#]*)?([^?#]*)", 1)),
+        "_rs_bnofrag": F.when(needs, F.regexp_extract(b, r"^([^#]*)", 1)),
+        "_rs_lauth": F.when(needs, F.regexp_extract(lk, r"^(//[^/?#]*)", 1)),
+        "_rs_lpath": F.when(needs, F.regexp_extract(lk, r"^(?://[^/?#]*)?([^?#]*)", 1)),
+        "_rs_lrest": F.when(needs, F.regexp_extract(lk, r"^(?://[^/?#]*)?[^?#]*(.*)$", 1)),
     })
     form, bpath = F.col("_rs_form"), F.col("_rs_bpath")
     merged = F.when((F.col("_rs_auth") != "") & (bpath == ""), F.concat(F.lit("/"), F.col("_rs_lpath"))).otherwise(
@@ -87,7 +92,9 @@ def with_resolved(df: DataFrame, base: str, link: str, out: str) -> DataFrame:
     )
     staged = parts.withColumn("_rs_pin", path_in)
     pin = F.col("_rs_pin")
-    staged = staged.withColumn("_rs_pout", F.when((pin.isNull()) | (pin == ""), pin).otherwise(remove_dot_segments(pin)))
+    # Only paths with a dot segment need the segment-by-segment rewrite.
+    has_dots = pin.rlike(r"(^|/)\.\.?(/|$)")
+    staged = staged.withColumn("_rs_pout", F.when(pin.isNull() | ~has_dots, pin).otherwise(remove_dot_segments(pin)))
     scheme, auth, pout, rest = F.col("_rs_scheme"), F.col("_rs_auth"), F.col("_rs_pout"), F.col("_rs_lrest")
     joined = (
         F.when(form == "scheme", lk)

@@ -8,7 +8,7 @@ crawl's ranks sum to its number of vertices.
 Scale: vertices get dense 64-bit ids once (after a checkpoint, so the ids are stable),
 so every round joins and aggregates longs instead of URLs.  Weighted edges are
 partitioned by source and kept; each round shuffles only per-target partial sums, and
-ranks are checkpointed to the shared folder so the plan never grows with the rounds.
+ranks are checkpointed to the shared folder every few rounds so the plan stays short.
 All crawls run in the same rounds, since their vertex ids are disjoint.
 """
 
@@ -27,12 +27,14 @@ def pagerank(
     vertices: DataFrame | None = None,
     reset: float = 0.15,
     iterations: int = 10,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """(crawl, id, pagerank) for the graph (crawl, src, dst).
 
     ``vertices`` (crawl, id) adds pages without edges (rank ``reset`` before scaling);
     by default the vertices are the edge ends.  Edges whose ends are not vertices are
-    dropped."""
+    dropped.  Ranks are checkpointed every ``checkpoint_every`` rounds (and after the
+    last), which bounds both the plan and the work redone after a lost executor."""
     edges = edges.select("crawl", "src", "dst")
     verts = (vertices.select("crawl", "id") if vertices is not None else graph_vertices(edges)).distinct()
     vtab = checkpointed(verts.withColumn("vid", F.monotonically_increasing_id()))
@@ -55,7 +57,8 @@ def pagerank(
             ranks = ids.join(contrib.withColumnRenamed("d", "v"), "v", "left").select(
                 "v", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")
             )
-            ranks = checkpointed(ranks)
+            if (step + 1) % checkpoint_every == 0 or step + 1 == iterations:
+                ranks = checkpointed(ranks)
     finally:
         weighted.unpersist()
 
