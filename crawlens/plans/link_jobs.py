@@ -29,8 +29,9 @@ def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extracted_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted links, checkpointed to the shared folder.
 
-    Pruning, weighting and ranking all read the links more than once; reading one
-    materialised copy avoids re-parsing the metadata and keeps their plans small."""
+    Pruning, weighting and ranking read the links more than once, and filters on link
+    targets would otherwise be pushed below the resolution and repeat it; reading one
+    materialised copy avoids both and keeps the downstream plans small."""
     return checkpointed(extract_links(spark, tables_dir))
 
 
@@ -39,7 +40,7 @@ def link_edges_pruned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_edges_self_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return links.prune_links(extract_links(spark, tables_dir), "self_only")
+    return links.prune_links(extracted_links(spark, tables_dir), "self_only")
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,11 +62,11 @@ def edge_weights(spark: SparkSession, tables_dir: str, out_root: str | None = No
 
 
 def page_inlink_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return links.inlink_counts(extract_links(spark, tables_dir))
+    return links.inlink_counts(extracted_links(spark, tables_dir))
 
 
 def host_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return links.host_link_counts(extract_links(spark, tables_dir))
+    return links.host_link_counts(extracted_links(spark, tables_dir))
 
 
 def pagerank(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
