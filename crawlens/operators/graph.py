@@ -7,9 +7,13 @@ crawl's ranks sum to its number of vertices.
 
 Scale: vertices get dense 64-bit ids once (after a checkpoint, so the ids are stable),
 so every round joins and aggregates longs instead of URLs.  Weighted edges are
-partitioned by source and kept; each round shuffles only per-target partial sums, and
-ranks are checkpointed to the shared folder every few rounds so the plan stays short.
-All crawls run in the same rounds, since their vertex ids are disjoint.
+partitioned and sorted by source once and kept, so a round's join neither shuffles nor
+sorts them.  A round carries ranks only for vertices with in-links; every other vertex
+has the same known rank, filled in by the join.  Each round therefore shuffles only the
+per-target partial sums (map-side combined, so a heavily linked front page is summed
+before the shuffle), and ranks are checkpointed to the shared folder every few rounds so
+the plan stays short.  All crawls run in the same rounds, since their vertex ids are
+disjoint.
 """
 
 from __future__ import annotations
@@ -43,32 +47,58 @@ def pagerank(
     dst_ids = vtab.select("crawl", F.col("id").alias("dst"), F.col("vid").alias("d"))
     numbered = edges.join(src_ids, ["crawl", "src"]).join(dst_ids, ["crawl", "dst"]).select("s", "d")
     outdeg = F.count(F.lit(1)).over(Window.partitionBy("s"))
-    weighted = numbered.withColumn("w", F.lit(1.0) / outdeg).repartition("s").persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = _cached_keeping_partitioning(
+        numbered.withColumn("w", F.lit(1.0) / outdeg).repartition("s").sortWithinPartitions("s")
+    )
 
-    ids = vtab.select(F.col("vid").alias("v"))
-    ranks = ids.withColumn("r", F.lit(1.0))
+    # ``ranks`` holds the vertices with in-links; any other vertex has rank ``default``.
+    ranks = None
+    default = 1.0
     try:
         for step in range(iterations):
-            contrib = (
-                weighted.join(ranks.withColumnRenamed("v", "s"), "s")
-                .groupBy("d")
-                .agg(F.sum(F.col("r") * F.col("w")).alias("c"))
-            )
-            ranks = ids.join(contrib.withColumnRenamed("d", "v"), "v", "left").select(
-                "v", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")
+            if ranks is None:
+                sent = weighted.select("d", (F.col("w") * F.lit(default)).alias("x"))
+            else:
+                sent = weighted.join(ranks.withColumnRenamed("v", "s"), "s", "left").select(
+                    "d", (F.col("w") * F.coalesce(F.col("r"), F.lit(default))).alias("x")
+                )
+            ranks = sent.groupBy(F.col("d").alias("v")).agg(
+                (F.lit(reset) + F.lit(1.0 - reset) * F.sum("x")).alias("r")
             )
+            default = reset
             if (step + 1) % checkpoint_every == 0 or step + 1 == iterations:
                 ranks = checkpointed(ranks)
     finally:
         weighted.unpersist()
 
-    named = vtab.join(ranks.withColumnRenamed("v", "vid"), "vid")
+    if ranks is None:
+        named = vtab.withColumn("r", F.lit(default))
+    else:
+        named = vtab.join(ranks.withColumnRenamed("v", "vid"), "vid", "left").withColumn(
+            "r", F.coalesce(F.col("r"), F.lit(default))
+        )
+    # One row per crawl: broadcast, so the scaling join never groups a crawl in one task.
     totals = named.groupBy("crawl").agg(F.sum("r").alias("total"), F.count(F.lit(1)).alias("n"))
-    return named.join(totals, "crawl").select(
+    return named.join(F.broadcast(totals), "crawl").select(
         "crawl", "id", (F.col("r") * F.col("n") / F.col("total")).alias("pagerank")
     )
 
 
+def _cached_keeping_partitioning(df: DataFrame) -> DataFrame:
+    """Cache ``df`` so that later plans see its hash partitioning and sort order.
+
+    With adaptive execution a cached plan normally hides its partitioning, and every
+    round would shuffle and sort all edges again to join them with the ranks."""
+    spark = df.sparkSession
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        spark.conf.set(key, before)
+
+
 def distinct_ranks(ranks: DataFrame) -> DataFrame:
     """Distinct ranks per crawl, rounded half up to 6 decimals, with their vertex counts."""
     return ranks.groupBy("crawl", F.round("pagerank", 6).alias("rank6")).agg(F.count(F.lit(1)).alias("n"))

@@ -47,6 +47,25 @@ def test_keyword_tokens_are_not_shuffled(spark, sf0001):
     assert plan[:generate_at].count("Exchange hashpartitioning") == 0
 
 
+def test_pagerank_rounds_do_not_reshuffle_edges(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.range(2000).select((F.col("id") % 97).alias("s"), (F.col("id") % 31).alias("d"))
+        cached = graph._cached_keeping_partitioning(edges.repartition("s").sortWithinPartitions("s"))
+        ranks = edges.groupBy(F.col("d").alias("v")).agg(F.count(F.lit(1)).alias("r"))
+        joined = cached.join(ranks.withColumnRenamed("v", "s"), "s", "left")
+        joined.collect()
+        plan = _plan(joined)
+        cached.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the cached edges reach the join directly; only the rank side is exchanged
+    scan_at = plan.find("InMemoryTableScan")
+    join_at = plan.find("SortMergeJoin")
+    assert 0 <= join_at < scan_at
+    assert "Exchange" not in plan[join_at:scan_at]
+
+
 TEXT = st.text(alphabet=string.ascii_letters + " \n\t-covidCORONAVIRUS", max_size=80)
 
 
