@@ -48,9 +48,11 @@ def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str, out_root: str | None, name: str, schema, df: DataFrame) -> DataFrame:
-    """Replace the crawls present in ``df`` in a stored table; returns the stored rows."""
+    """Replace every crawl of the study in a stored table (a crawl without rows is
+    emptied); returns the stored rows.  The crawl list comes from the crawl table, so
+    the result is computed only once, by the write."""
     table = CrawlTable(spark, out_root or results_root(spark, tables_dir), name, schema)
-    crawls = [r.crawl for r in df.select("crawl").distinct().collect()]
+    crawls = crawl_ids_list(spark, tables_dir, None)
     table.replace(df, crawls)
     return table.read(crawls)
 
