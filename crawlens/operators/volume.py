@@ -131,9 +131,10 @@ def heavy_hosts(index: DataFrame, share: float = 0.05, slack: float = 0.005) ->
     Counts per (crawl, host) combine map-side, so a host with a third of all rows costs one
     partial row per partition; crawl totals come from those partial counts."""
     per_host = index.groupBy("crawl", "url_host_name").agg(F.count(F.lit(1)).alias("n_approx"))
-    total = F.sum("n_approx").over(Window.partitionBy("crawl"))
+    # One row per crawl, broadcast back: no task ever holds all hosts of a crawl.
+    totals = per_host.groupBy("crawl").agg(F.sum("n_approx").alias("total"))
     return (
-        per_host.withColumn("total", total)
+        per_host.join(F.broadcast(totals), "crawl")
         .where(F.col("n_approx") > F.col("total") * (share - slack))
         .select("crawl", "url_host_name", F.col("n_approx").cast("bigint"))
     )

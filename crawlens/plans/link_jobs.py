@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlens import schemas
-from crawlens.operators import graph, links, records, selection
+from crawlens.operators import graph, links, ranking, records, selection
 from crawlens.plans.index_jobs import topic_pages
 from crawlens.plans.text_jobs import crawl_ids_list, page_term_frequency
 from crawlens.session import checkpointed, results_root
@@ -149,10 +149,15 @@ def pt_score(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None
 
 
 def rank_pages(spark: SparkSession, tables_dir: str, k: int | None = None, crawls: Iterable[str] | None = None) -> DataFrame:
-    """Topic pages per crawl by PT score, highest first; positions from 1, up to ``k``."""
+    """Topic pages per crawl by PT score, highest first; positions from 1, up to ``k``.
+
+    With ``k`` the ranking is a per-crawl top-k (a partial top-k per task, then a small
+    shuffle); without it every page is numbered by a distributed sort."""
     scores = pt_score(spark, tables_dir, crawls)
-    w = Window.partitionBy("crawl").orderBy(F.desc("pt_score"), F.asc("url"))
-    ranked = scores.withColumn("position", F.row_number().over(w).cast("int"))
-    if k is not None:
-        ranked = ranked.where(F.col("position") <= k)
+    order = [F.desc("pt_score"), F.asc("url")]
+    if k is None:
+        ranked = ranking.positions_within(scores, "crawl", order)
+    else:
+        w = Window.partitionBy("crawl").orderBy(*order)
+        ranked = scores.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k)
     return ranked.select("crawl", "url", "pt_score", "position")

@@ -131,3 +131,16 @@ def test_graph_jobs_on_tables(spark, sf0001):
     totals = ranks.groupBy("crawl").agg(F.sum("pagerank").alias("s"), F.count(F.lit(1)).alias("n")).collect()
     assert all(r.s == pytest.approx(r.n) for r in totals)
     assert all(r.pagerank == pytest.approx(1.0) for r in L.pagerank_self_only(spark, sf0001).collect())
+
+
+def test_rank_pages_positions_follow_the_scores(spark, sf001):
+    ranked = L.rank_pages(spark, sf001).collect()
+    by_crawl: dict[str, list] = {}
+    for r in ranked:
+        by_crawl.setdefault(r.crawl, []).append(r)
+    assert by_crawl
+    for rows in by_crawl.values():
+        ordered = sorted(rows, key=lambda r: (r.pt_score is None, -(r.pt_score or 0.0), r.url))
+        assert [r.position for r in ordered] == list(range(1, len(rows) + 1))
+    top = {(r.crawl, r.url, r.position) for r in L.rank_pages(spark, sf001, k=3).collect()}
+    assert top == {(r.crawl, r.url, r.position) for r in ranked if r.position <= 3}

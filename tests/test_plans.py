@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crawlens.functions.text import term_frequency
-from crawlens.operators import graph, keywords
+from crawlens.operators import graph, keywords, ranking
 from crawlens.plans import index_jobs, text_jobs
 
 
@@ -66,6 +66,33 @@ def test_pagerank_rounds_do_not_reshuffle_edges(spark):
     assert "Exchange" not in plan[join_at:scan_at]
 
 
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(-5, 5)), st.integers(0, 10**6)),
+        min_size=1,
+        max_size=300,
+        unique_by=lambda r: (r[0], r[2]),
+    )
+)
+def test_positions_within_match_a_sort(spark, rows):
+    df = spark.createDataFrame(rows, "g string, score int, u int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        got = {(r.g, r.u): r.position for r in ranking.positions_within(df, "g", [F.desc("score"), F.asc("u")]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {}
+    for g in {r[0] for r in rows}:
+        # descending score with nulls last, then ascending u
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        for i, r in enumerate(ordered, start=1):
+            want[(g, r[2])] = i
+    assert got == want
+
+
 TEXT = st.text(alphabet=string.ascii_letters + " \n\t-covidCORONAVIRUS", max_size=80)
 
 
