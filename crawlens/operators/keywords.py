@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlens.functions.urls import http_host
+
 _SENTENCE_SPLIT = r"(?<=[.!?])\s+|[\r\n]+"
 _BLOCK_SPLIT = r"[,;:()\[\]\"“”]"
 _TOKEN = r"([\p{L}\p{N}]+(?:['’\-][\p{L}\p{N}]+)*)"
@@ -209,3 +211,37 @@ def keyword_trend(top: DataFrame) -> DataFrame:
         F.max("crawl").alias("last_crawl"),
         F.max("value").alias("best_value"),
     )
+
+
+def keyword_host_leaders(keywords: DataFrame, frequency: DataFrame, k: int = 50) -> DataFrame:
+    """Which hosts lead each top keyword over the crawls.
+
+    For every crawl's ``k`` top keywords, the leading host is the one whose pages give the
+    keyword the most importance (summed relevance; ties go to the smaller host name).
+    Per (keyword, host): the crawls it led, the first and last of them, the importance
+    it held there and its mean share of the keyword's importance.  Pages without an
+    http(s) host are left out of the host sums.
+
+    The top keywords are at most ``k`` per crawl, so they are broadcast; the sums per
+    (crawl, keyword, host) combine map-side, so a host with most of the pages is summed
+    before the shuffle, and the leader is an aggregate, not a collected group."""
+    top = _ranked(keywords, frequency).where(F.col("position") <= k).select("crawl", "keywords")
+    pages = keyword_pages(keywords, frequency).join(F.broadcast(top), ["crawl", "keywords"], "left_semi")
+    per_host = (
+        pages.withColumn("url_host_name", http_host(F.col("url")))
+        .where(F.col("url_host_name").isNotNull())
+        .groupBy("crawl", "keywords", "url_host_name")
+        .agg(F.coalesce(F.sum("word_frequency"), F.lit(0.0)).alias("importance"))
+    )
+    leaders = per_host.groupBy("crawl", "keywords").agg(
+        F.min_by(F.struct("url_host_name", "importance"), F.struct(-F.col("importance"), F.col("url_host_name"))).alias("lead"),
+        F.sum("importance").alias("total"),
+    )
+    return leaders.groupBy("keywords", F.col("lead.url_host_name").alias("url_host_name")).agg(
+        F.count(F.lit(1)).alias("crawls_led"),
+        F.min("crawl").alias("first_crawl"),
+        F.max("crawl").alias("last_crawl"),
+        F.sum("lead.importance").alias("led_importance"),
+        F.avg(F.try_divide(F.col("lead.importance"), F.when(F.col("total") != 0, F.col("total")))).alias("mean_share"),
+    )
+

@@ -58,6 +58,11 @@ def keyword_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.keyword_trend(top_keywords(spark, tables_dir))
 
 
+def keyword_trend_by_host(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Per top keyword and leading host: crawls led, first and last, importance and share."""
+    return kw.keyword_host_leaders(*_inputs(spark, tables_dir, None), k=k)
+
+
 EXPORT_SCHEMA = "name string, value double, url string, crawl string"
 
 

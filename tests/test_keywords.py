@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from statistics import median
 
 import pytest
@@ -110,3 +111,78 @@ def test_importance_top_and_cloud(spark):
     assert maps["c"] == {"covid": pytest.approx(0.5), "lockdown": pytest.approx(0.5)}
     trend = {r.keywords: (r.n_crawls, r.first_crawl, r.last_crawl) for r in kw.keyword_trend(kw.top_keywords(keywords, freq)).collect()}
     assert trend["covid"] == (1, "c", "c")
+
+
+def _host(url):
+    m = re.match(r"(?i)^https?://([^/?#]*)", url)
+    return re.sub(r":[0-9]*$", "", re.sub(r"^.*@", "", m.group(1))).lower() if m else None
+
+
+def test_keyword_host_leaders_match_python(spark):
+    kw_rows = [
+        ("c1", "http://A.uk/1", "Covid"),
+        ("c1", "http://a.uk/2", "covid"),
+        ("c1", "https://b.uk:8080/1", "covid"),
+        ("c1", "http://b.uk/2", "masks"),
+        ("c1", "http://c.uk/1", "masks"),
+        ("c1", "ftp://d.uk/1", "masks"),
+        ("c1", "http://e.uk/1", "rare"),
+        ("c1", "http://f.uk/1", None),
+        ("c1", "http://g.uk/1", "unscored"),
+        ("c2", "http://b.uk/3", "covid"),
+        ("c2", "http://a.uk/3", "covid"),
+        ("c2", "http://x.uk/1", "zero"),
+    ]
+    tf_rows = [
+        ("c1", "http://A.uk/1", 0.25),
+        ("c1", "http://a.uk/2", 0.25),
+        ("c1", "https://b.uk:8080/1", 0.5),
+        ("c1", "http://b.uk/2", 0.3),
+        ("c1", "http://c.uk/1", 0.3),
+        ("c1", "ftp://d.uk/1", 0.9),
+        ("c1", "http://e.uk/1", 0.01),
+        ("c1", "http://f.uk/1", 0.7),
+        ("c2", "http://b.uk/3", 0.2),
+        ("c2", "http://a.uk/3", 0.4),
+        ("c2", "http://x.uk/1", 0.0),
+    ]
+    k = 2
+    got = {
+        (r.keywords, r.url_host_name): (r.crawls_led, r.first_crawl, r.last_crawl, round(r.led_importance, 9), None if r.mean_share is None else round(r.mean_share, 9))
+        for r in kw.keyword_host_leaders(
+            spark.createDataFrame(kw_rows, "crawl string, url string, keywords string"),
+            spark.createDataFrame(tf_rows, "crawl string, url string, word_frequency double"),
+            k=k,
+        ).collect()
+    }
+    tf = {(c, u): f for c, u, f in tf_rows}
+    pages = [(c, u, w.lower(), tf[(c, u)]) for c, u, w in kw_rows if w is not None and (c, u) in tf]
+    leads = {}
+    for crawl in {p[0] for p in pages}:
+        importance = {}
+        for c, _, w, f in pages:
+            if c == crawl:
+                importance[w] = importance.get(w, 0.0) + f
+        top = sorted(importance, key=lambda w: (-importance[w], w))[:k]
+        for w in top:
+            hosts = {}
+            for c, u, pw, f in pages:
+                if c == crawl and pw == w and _host(u) is not None:
+                    hosts[_host(u)] = hosts.get(_host(u), 0.0) + f
+            if hosts:
+                lead = sorted(hosts, key=lambda h: (-hosts[h], h))[0]
+                total = sum(hosts.values())
+                leads.setdefault((w, lead), []).append((crawl, hosts[lead], hosts[lead] / total if total else None))
+    want = {}
+    for key, led in leads.items():
+        shares = [s for _, _, s in led if s is not None]
+        want[key] = (
+            len(led),
+            min(c for c, _, _ in led),
+            max(c for c, _, _ in led),
+            round(sum(i for _, i, _ in led), 9),
+            round(sum(shares) / len(shares), 9) if shares else None,
+        )
+    assert got == want
+    # a tie in c1's "masks" (b.uk and c.uk, 0.3 each) goes to the smaller host name
+    assert ("masks", "b.uk") in got and ("masks", "c.uk") not in got
