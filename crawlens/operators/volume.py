@@ -54,6 +54,44 @@ def top_hosts(topic_pages: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def host_share_trend(crawl_ids: DataFrame, topic_rows: DataFrame, k: int = 10) -> DataFrame:
+    """How the leading hosts' shares of topic captures move from crawl to crawl.
+
+    Leading hosts are those among the ``k`` hosts with most topic captures in any crawl.
+    For each crawl in which such a host has captures: its captures, its share of the
+    crawl's topic captures, the previous crawl of the study and the host's share there
+    (0 when it had none) and the change.  The first crawl has no previous crawl.
+
+    Captures per (crawl, host) combine map-side; crawl totals and the leading hosts (at
+    most ``k`` per crawl) are small and broadcast; ``crawl_ids`` is the crawl dimension,
+    so ordering it to find each crawl's predecessor is a one-task sort of one row per
+    crawl."""
+    counts = topic_rows.groupBy("crawl", "url_host_name").agg(F.count(F.lit(1)).alias("captures"))
+    totals = counts.groupBy("crawl").agg(F.sum("captures").alias("total"))
+    by_size = Window.partitionBy("crawl").orderBy(F.desc("captures"), F.asc("url_host_name"))
+    leaders = (
+        counts.withColumn("p", F.row_number().over(by_size)).where(F.col("p") <= k).select("url_host_name").distinct()
+    )
+    shares = (
+        counts.join(F.broadcast(leaders), "url_host_name", "left_semi")
+        .join(F.broadcast(totals), "crawl")
+        .select("crawl", "url_host_name", "captures", (F.col("captures") / F.col("total")).alias("share"))
+    )
+    previous = crawl_ids.select("crawl", F.lag("crawl").over(Window.orderBy("crawl")).alias("previous_crawl"))
+    earlier = shares.select(F.col("crawl").alias("previous_crawl"), "url_host_name", F.col("share").alias("earlier_share"))
+    joined = shares.join(F.broadcast(previous), "crawl").join(earlier, ["previous_crawl", "url_host_name"], "left")
+    previous_share = F.when(F.col("previous_crawl").isNotNull(), F.coalesce(F.col("earlier_share"), F.lit(0.0)))
+    return joined.select(
+        "crawl",
+        "url_host_name",
+        F.col("captures").cast("bigint").alias("captures"),
+        "share",
+        "previous_crawl",
+        previous_share.alias("previous_share"),
+        (F.col("share") - previous_share).alias("share_change"),
+    )
+
+
 def late_flag(index: DataFrame, crawls: DataFrame) -> DataFrame:
     """Adds ``late`` and ``hours`` to index rows by their crawl's window.
 

@@ -208,6 +208,31 @@ WHERE position <= 10
 """
 
 
+def topic_host_trend(spark: SparkSession, tables_dir: str, k: int = 10, crawls: Iterable[str] | None = None) -> DataFrame:
+    """Shares of the leading topic hosts per crawl, with the change from the previous crawl."""
+    ids = small_dimension(study_crawl_ids(spark, tables_dir, crawls))
+    return volume.host_share_trend(ids, topic_page_rows(spark, tables_dir, crawls), k)
+
+
+TOPIC_HOST_TREND_SQL = f"""
+WITH c AS (SELECT crawl, url_host_name, count(*)::BIGINT AS captures FROM ({_TOPIC_ROWS_SQL}) GROUP BY 1, 2),
+tot AS (SELECT crawl, sum(captures) AS total FROM c GROUP BY 1),
+lead AS (
+  SELECT DISTINCT url_host_name FROM (
+    SELECT url_host_name, row_number() OVER (PARTITION BY crawl ORDER BY captures DESC, url_host_name) AS p FROM c)
+  WHERE p <= 10),
+s AS (
+  SELECT c.crawl, c.url_host_name, c.captures, c.captures / tot.total AS share
+  FROM c JOIN tot USING (crawl) WHERE c.url_host_name IN (SELECT url_host_name FROM lead)),
+ids AS (SELECT substr(crawl, 9) AS crawl, lag(substr(crawl, 9)) OVER (ORDER BY substr(crawl, 9)) AS previous_crawl FROM crawls)
+SELECT s.crawl, s.url_host_name, s.captures, s.share, ids.previous_crawl,
+  CASE WHEN ids.previous_crawl IS NOT NULL THEN coalesce(p.share, 0) END AS previous_share,
+  s.share - CASE WHEN ids.previous_crawl IS NOT NULL THEN coalesce(p.share, 0) END AS share_change
+FROM s JOIN ids USING (crawl)
+LEFT JOIN s p ON p.crawl = ids.previous_crawl AND p.url_host_name = s.url_host_name
+"""
+
+
 def late_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct captures fetched outside their crawl's window, all subsets."""
     crawls = small_dimension(read_crawls(spark, tables_dir))

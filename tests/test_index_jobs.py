@@ -22,6 +22,7 @@ CASES = [
     (J.first_pages, J.FIRST_PAGES_SQL),
     (J.topic_share_by_crawl, J.TOPIC_SHARE_BY_CRAWL_SQL),
     (J.top_hosts_by_crawl, J.TOP_HOSTS_BY_CRAWL_SQL),
+    (J.topic_host_trend, J.TOPIC_HOST_TREND_SQL),
     (J.late_captures, J.LATE_CAPTURES_SQL),
     (J.index_quality_by_crawl, J.INDEX_QUALITY_BY_CRAWL_SQL),
 ]
