@@ -16,17 +16,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# SQL settings the jobs are planned for; a cluster session should carry them as well.
+JOB_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Build the runtime Bloom filter of the page-to-record joins even when the page side
+    # is large.  The filter only drops records that cannot match (the join stays exact),
+    # and it keeps the payloads of all other records out of the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4GB",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> SparkSession:
+    """Set ``JOB_SETTINGS`` on an existing session (for example a cluster session)."""
+    for key, value in JOB_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(cores: int = 8, app: str = "crawlens") -> SparkSession:
-    """A local session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
-    return (
+    """A local session with the settings the jobs are tuned for (``JOB_SETTINGS``, no UI)."""
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.constraintPropagation.enabled", "false")
+    )
+    for key, value in JOB_SETTINGS.items():
+        builder = builder.config(key, value)
+    return (
+        builder.config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")

@@ -47,6 +47,19 @@ def test_keyword_tokens_are_not_shuffled(spark, sf0001):
     assert plan[:generate_at].count("Exchange hashpartitioning") == 0
 
 
+def test_record_joins_get_a_runtime_bloom_filter(spark, sf0001):
+    # a record table counts as large from one byte on, standing in for a full crawl
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (text_jobs.fetch_text(spark, sf0001), text_jobs.fetch_metadata(spark, sf0001)):
+            plan = df._jdf.queryExecution().optimizedPlan().toString()
+            assert "might_contain" in plan and "bloom_filter_agg" in plan
+    finally:
+        spark.conf.unset("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_pagerank_rounds_do_not_reshuffle_edges(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
