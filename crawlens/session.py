@@ -66,9 +66,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="crawlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crawlens-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
