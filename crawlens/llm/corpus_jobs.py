@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.llm.examples import id_remainder, labelled_texts
+from crawlens.llm.packing import packed_documents
 from crawlens.llm.quality import QualityModel, fit_quality, quality_score
 from crawlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from crawlens.llm.vector_search import top_products, whole_vectors
 
 #: Labelled texts that a classifier learns from, at most.  The quality classifier compares every text with each of them.
 TOXICITY_EXAMPLES = 20_000
@@ -20,6 +24,11 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
@@ -47,3 +56,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score, predicted."""
     model = trained_quality(spark, tables_dir)
     return _scored(read(spark, tables_dir, "documents"), id_remainder(F.col("doc_id"), 4) == 2, quality_score(F.col("text"), model))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens, with a checksum of its ids."""
+    placed = packed_documents(read(spark, tables_dir, "documents"), tokenizer_path(), 4096, F.crc32("ids"))
+    return placed.select("doc_id", "piece", "start", "length", F.col("digest").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors most like each 50th one: query_id, rank, vec_id, score."""
+    vectors = whole_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    best = top_products(vectors, vectors.where(F.col("key") % 50 == 0), k=5)
+    return best.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
