@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.llm.examples import id_remainder, labelled_texts
+from crawlens.llm.near_duplicates import near_duplicate_groups
 from crawlens.llm.packing import packed_documents
+from crawlens.llm.page_text import page_text
 from crawlens.llm.quality import QualityModel, fit_quality, quality_score
 from crawlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from crawlens.llm.vector_search import top_products, whole_vectors
@@ -69,3 +71,14 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = whole_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
     best = top_products(vectors, vectors.where(F.col("key") % 50 == 0), k=5)
     return best.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every web page: page_id, url, text, n_chars."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by 4-word shingles: doc_id, n_shingles, component_id, kept."""
+    return near_duplicate_groups(read(spark, tables_dir, "documents"), words=4, percent=80)
