@@ -29,7 +29,7 @@ from crawlens.session import checkpointed
 BANDS, ROWS, BASE, RATE = 32, 5, 1.001, 20.0
 REGISTERS = BANDS * ROWS
 #: Bytes of text hashed together, sets compared in one block, and sets dealt to one group of small neighbourhoods.
-TOGETHER, BLOCK, DEALT = 2_000_000, 256, 2_000
+TOGETHER, BLOCK, DEALT = 2_000_000, 256, 500
 #: An estimate below the limit by four standard errors rules a pair out.
 MARGIN = 4 * (0.8 * 0.2 / REGISTERS) ** 0.5
 
