@@ -8,16 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.llm.examples import id_remainder, labelled_texts
+from crawlens.llm.fingerprints import edit_resistance
+from crawlens.llm.licences import licences
+from crawlens.llm.mixing import mix
 from crawlens.llm.near_duplicates import near_duplicate_groups
 from crawlens.llm.packing import packed_documents
 from crawlens.llm.page_text import page_text
 from crawlens.llm.quality import QualityModel, fit_quality, quality_score
+from crawlens.llm.sharding import shards
 from crawlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from crawlens.llm.vector_search import top_products, whole_vectors
 
 #: Labelled texts that a classifier learns from, at most.  The quality classifier compares every text with each of them.
 TOXICITY_EXAMPLES = 20_000
 QUALITY_EXAMPLES = 4_096
+#: Largest shard in bytes of text.
+SHARD_BYTES = 64 * 2**20
 #: Scores from here on count as label 1.
 ACCEPT = 0.7
 
@@ -82,3 +88,23 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by 4-word shingles: doc_id, n_shingles, component_id, kept."""
     return near_duplicate_groups(read(spark, tables_dir, "documents"), words=4, percent=80)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document: doc_id, n_bytes, shard, depth, shard_bytes."""
+    return shards(read(spark, tables_dir, "documents"), F.octet_length("text"), SHARD_BYTES)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return edit_resistance(read(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence families that every document states: doc_id, families, n_statements, lines."""
+    return licences(read(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents repeated to tempered source weights: doc_id, source, mix_pass, mix_order."""
+    return mix(read(spark, tables_dir, "documents")).select("doc_id", "source", "mix_pass", "mix_order")
