@@ -44,6 +44,8 @@ LABELLED = [
     (-1, 1, 1.0, 1, 1.0, 1, 1.0, 0), (-1, 14, 0.0, 1, 1.0, 7, 0.0, 0), (-1, 70, 0.0, 30, 0.0, 45, 0.0, 0), (-1, 45, 0.05, 70, 0.0, 3, 1.0, 0), (-1, 11, 0.2, 60, 0.0, 0, 0.0, 0), (-1, 25, 0.0, 90, 0.0, 100, 0.0, 0),
     # pages without marked parts: text is long, or stands between long blocks
     (0, 60, 0.0, 40, 0.0, 55, 0.0, 1), (0, 40, 0.05, 5, 0.0, 60, 0.0, 1), (0, 30, 0.0, 60, 0.0, 2, 1.0, 1), (0, 6, 0.0, 2, 1.0, 70, 0.0, 1), (0, 8, 0.0, 50, 0.0, 45, 0.0, 1), (0, 22, 0.1, 35, 0.0, 28, 0.0, 1), (0, 18, 0.0, 0, 0.0, 0, 0.0, 1),
+    # first and last paragraphs of such pages, next to a link list
+    (0, 13, 0.0, 25, 0.0, 3, 1.0, 1), (0, 20, 0.0, 15, 0.0, 4, 1.0, 1), (0, 16, 0.0, 3, 1.0, 18, 0.0, 1),
     (0, 2, 1.0, 2, 1.0, 3, 1.0, 0), (0, 4, 1.0, 60, 0.0, 3, 1.0, 0), (0, 10, 0.8, 3, 1.0, 2, 1.0, 0), (0, 5, 0.0, 4, 1.0, 3, 1.0, 0), (0, 7, 0.2, 3, 1.0, 4, 0.5, 0), (0, 30, 0.7, 5, 1.0, 20, 0.6, 0), (0, 9, 0.0, 40, 0.0, 2, 1.0, 0),
 ]
 

@@ -48,8 +48,8 @@ _FOLDING.update({code: None for code in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0
 
 
 def fold(text: str) -> str:
-    """The text as the lexicon sees it, with a space before every word."""
-    return " " + unicodedata.normalize("NFKC", text).lower().translate(_FOLDING)
+    """The text as the lexicon sees it, with a space before and after every word."""
+    return f" {unicodedata.normalize('NFKC', text).lower().translate(_FOLDING)} "
 
 
 @dataclass
