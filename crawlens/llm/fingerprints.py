@@ -47,12 +47,14 @@ def fingerprints(rows: DataFrame, keys: list[str], text: str, common: DataFrame)
     each = each.distinct().join(F.broadcast(known), "term", "left")
     # The lowest bits choose the subset; the run of zeros above them is the deepest nested subset with the term.
     above = F.shiftright("term", 6).bitwiseAND(F.lit(2**40 - 1)).bitwiseOR(F.lit(2**40))
-    level = F.when(F.col("common"), -1).otherwise(F.bit_count(above.bitwiseAND(-above) - 1))
+    level = F.when(F.col("common"), 0).otherwise(1 + F.bit_count(above.bitwiseAND(-above) - 1))
     each = each.select(*keys, F.pmod("term", F.lit(SUBSETS)).cast("int").alias("subset"), level.alias("level"), "term")
     hashed = each.groupBy(*keys, "subset", "level").agg(F.bit_xor(F.xxhash64("term")).alias("hashed"))
-    deepest = hashed.groupBy(*keys, "subset").agg(F.max(F.struct("level", "hashed")).alias("top"))
-    part = F.concat(F.lpad(F.lower(F.hex("subset")), 2, "0"), F.right(F.lpad(F.lower(F.hex("top.hashed")), 16, "0"), F.lit(8)))
-    parts = deepest.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(part.alias("part"), (F.col("top.level") >= 0).alias("banded")))).alias("parts"))
+    # Level and hash in one number: its maximum is found without sorting.
+    top = F.shiftleft(F.col("level").cast("long"), 32).bitwiseOR(F.col("hashed").bitwiseAND(F.lit(2**32 - 1)))
+    deepest = hashed.groupBy(*keys, "subset").agg(F.max(top).alias("top"))
+    part = F.concat(F.lpad(F.lower(F.hex("subset")), 2, "0"), F.right(F.lpad(F.lower(F.hex("top")), 16, "0"), F.lit(8)))
+    parts = deepest.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(part.alias("part"), (F.col("top") >= 2**32).alias("banded")))).alias("parts"))
     banded = F.filter("parts", lambda p: p["banded"])
     return parts.select(*keys, F.concat_ws(" ", F.when(F.size(banded) > 0, banded).otherwise(F.col("parts"))["part"]).alias("fingerprint"))
 
@@ -71,23 +73,23 @@ def with_next(docs: DataFrame) -> DataFrame:
     A null text is empty; null ids come last; rows with equal ids are ordered by text.
     Stretches are cut at quantiles of the ids, so gaps between ids don't matter.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = max(1, docs.count() // TOGETHER)
-    bounds = docs.select(F.percentile_approx("id", F.array(*[F.lit(i / cuts) for i in range(1, cuts)]), 10 * cuts)).first()[0] if cuts > 1 else []
-    bounds = sorted(set(bounds))
+    bounds = docs.select(F.percentile_approx("doc_id", F.array(*[F.lit(i / cuts) for i in range(1, cuts)]), 10 * cuts)).first()[0] if cuts > 1 else []
+    bounds = sorted(set(bounds or []))
     spark = docs.sparkSession
     # Stretch n holds ids above bounds[n - 1] up to bounds[n].
     ranges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<bigint>")
-    stretch = F.size(F.filter(ranges, lambda b: b < F.col("id")))
+    stretch = F.size(F.filter(ranges, lambda b: b < F.col("doc_id")))
     dealt = docs.withColumn("stretch", stretch)
-    firsts = dealt.groupBy("stretch").agg(F.max(F.struct("id", F.xxhash64("text"))).alias("first")).collect()
+    firsts = dealt.groupBy("stretch").agg(F.max(F.struct("doc_id", F.xxhash64("text"))).alias("first")).collect()
     first = {r["stretch"]: tuple(r["first"]) for r in firsts}
     order = sorted(first, reverse=True)
     after = [(before, *first[n]) for before, n in zip(order, order[1:] + order[:1])]
-    extra = spark.createDataFrame(after, "to long, id long, hashed long")
-    added = docs.withColumn("hashed", F.xxhash64("text")).join(F.broadcast(extra), ["id", "hashed"]).dropDuplicates(["to"])
-    every = dealt.select("stretch", "doc_id", "id", "text", F.lit(False).alias("extra")).union(added.select(F.col("to").cast("int"), "doc_id", "id", "text", F.lit(True)))
-    ordered = Window.partitionBy("stretch").orderBy("extra", F.desc("id"), F.xxhash64("text").desc())
+    extra = spark.createDataFrame(after, "to int, first_id long, hashed long")
+    added = docs.join(F.broadcast(extra), F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("hashed"))).dropDuplicates(["to"])
+    every = dealt.select("stretch", "doc_id", "text", F.lit(False).alias("extra")).union(added.select("to", "doc_id", "text", F.lit(True)))
+    ordered = Window.partitionBy("stretch").orderBy("extra", F.desc("doc_id"), F.xxhash64("text").desc())
     return every.select("stretch", F.row_number().over(ordered).alias("place"), "doc_id", "text", F.coalesce(F.lead("text").over(ordered), F.lit("")).alias("next_text"), "extra")
 
 
