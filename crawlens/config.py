@@ -38,7 +38,7 @@ class StudyConfig:
     explore_terms: tuple[str, ...] = EXPLORE_URL_TERMS
     emotion_url_term: str = "coronavirus"
     crawls: tuple[str, ...] | None = None
-    sample_fraction: float = 0.1
+    sample_fraction: float = 1.0
     sample_seed: int = 0
     pagerank_reset: float = 0.15
     pagerank_iterations: int = 10

@@ -87,4 +87,4 @@ def is_truncated(payload: Column, content_length: Column) -> Column:
 
 def letter_tokens(text: Column) -> Column:
     """Maximal runs of Unicode letters, lower-cased, as an array."""
-    return F.regexp_extract_all(F.lower(F.translate(text, "/", " ")), F.lit(r"(\p{L}+)"), 1)
+    return F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1), F.lower)

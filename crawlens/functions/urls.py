@@ -80,7 +80,7 @@ def with_resolved(df: DataFrame, base: str, link: str, out: str) -> DataFrame:
         "_rs_bnofrag": F.when(needs, F.regexp_extract(b, r"^([^#]*)", 1)),
         "_rs_lauth": F.when(needs, F.regexp_extract(lk, r"^(//[^/?#]*)", 1)),
         "_rs_lpath": F.when(needs, F.regexp_extract(lk, r"^(?://[^/?#]*)?([^?#]*)", 1)),
-        "_rs_lrest": F.when(needs, F.regexp_extract(lk, r"^(?://[^/?#]*)?[^?#]*(.*)$", 1)),
+        "_rs_lrest": F.when(needs, F.regexp_extract(lk, r"(?s)^(?://[^/?#]*)?[^?#]*(.*)$", 1)),
     })
     form, bpath = F.col("_rs_form"), F.col("_rs_bpath")
     merged = F.when((F.col("_rs_auth") != "") & (bpath == ""), F.concat(F.lit("/"), F.col("_rs_lpath"))).otherwise(

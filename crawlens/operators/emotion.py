@@ -163,5 +163,6 @@ def classify(model: PipelineModel, df: DataFrame, text_col: str = "text") -> Dat
     """Adds ``predicted`` (an emotion name) to every row; the label column is not needed."""
     stages = [s for s in model.stages if not isinstance(s, StringIndexerModel)]
     scoring = PipelineModel(stages=stages)
-    out = scoring.transform(df.withColumnRenamed(text_col, "text") if text_col != "text" else df)
+    texts = df.withColumnRenamed(text_col, "text") if text_col != "text" else df
+    out = scoring.transform(texts.withColumn("text", F.coalesce("text", F.lit(""))))
     return out.drop("tokens", "words", "features", "rawPrediction", "probability", "prediction")

@@ -99,8 +99,9 @@ def parsed_envelope(payload: Column) -> Column:
 
 
 def json_ok(payload: Column) -> Column:
-    """Whether the payload is a JSON object (a cut-off document is not)."""
-    return F.json_object_keys(payload).isNotNull()
+    """Whether the payload is exactly one JSON object: not cut off, nothing after it, no single quotes."""
+    alone = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
 def wat_status(records: DataFrame) -> DataFrame:

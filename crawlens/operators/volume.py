@@ -96,12 +96,13 @@ def late_flag(index: DataFrame, crawls: DataFrame) -> DataFrame:
     """Adds ``late`` and ``hours`` to index rows by their crawl's window.
 
     ``crawls`` is a small dimension (one row per crawl).  Rows of a crawl missing from it
-    count as late, with null hours."""
-    windows = crawls.select("crawl", "start_time", "end_time")
+    count as late, with null hours; a row without fetch time in a known crawl does not."""
+    windows = crawls.select("crawl", "start_time", "end_time", F.lit(True).alias("known"))
     joined = index.join(windows, "crawl", "left")
     outside = (F.col("fetch_time") < F.col("start_time")) | (F.col("fetch_time") >= F.col("end_time"))
     hours = (F.unix_micros("fetch_time") - F.unix_micros("start_time")) / F.lit(3_600_000_000.0)
-    return joined.withColumn("late", F.coalesce(outside, F.lit(True))).withColumn("hours", hours)
+    late = F.coalesce(outside, F.col("known").isNull())
+    return joined.withColumn("late", late).withColumn("hours", hours).drop("known")
 
 
 def late_captures(index: DataFrame, crawls: DataFrame) -> DataFrame:
@@ -144,23 +145,12 @@ def index_quality(index: DataFrame, crawls: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_urls(index: DataFrame, exact_below: int = 2000, rsd: float = 0.01) -> DataFrame:
-    """Distinct URLs per crawl from a HyperLogLog++ sketch, exact for small crawls.
+def approx_distinct_urls(index: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct URLs per crawl from one theta sketch of at most 2**``log_entries`` hashes.
 
-    The sketch is one pass with a fixed-size buffer per crawl.  Crawls whose estimate is
-    under ``exact_below`` are recounted exactly; that recount touches only their rows."""
-    approx = index.groupBy("crawl").agg(F.approx_count_distinct("url", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("crawl")
-    exact = (
-        index.join(F.broadcast(small), "crawl", "left_semi")
-        .select("crawl", "url")
-        .distinct()
-        .groupBy("crawl")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "crawl", "left").select(
-        "crawl", F.coalesce("exact", "approx").cast("bigint").alias("n_urls_approx")
-    )
+    The sketch is one pass with a bounded buffer per crawl, and exact until it is full."""
+    sketch = F.theta_sketch_agg("url", log_entries)
+    return index.groupBy("crawl").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("n_urls_approx"))
 
 
 def heavy_hosts(index: DataFrame, share: float = 0.05, slack: float = 0.005) -> DataFrame:

@@ -110,7 +110,8 @@ def topic_pagerank(
     edges are stored per crawl; returns the stored vertices of the processed crawls."""
     ids = crawl_ids_list(spark, tables_dir, crawls)
     sampled = selection.sample_pages(topic_pages(spark, tables_dir, ids, **selection_args), fraction, seed)
-    meta = records.fetch_metadata(records.page_inputs(sampled), read_wat_records(spark, tables_dir))
+    # Links, vertices and both stores read the metadata, so it is fetched once.
+    meta = checkpointed(records.fetch_metadata(records.page_inputs(sampled), read_wat_records(spark, tables_dir)))
     vertices = meta.select("crawl", F.col("url").alias("id")).distinct()
     page_links = checkpointed(
         links.links_of_responses(
@@ -121,7 +122,8 @@ def topic_pagerank(
         vertices.select("crawl", F.col("id").alias("dst")), ["crawl", "dst"], "left_semi"
     ).join(vertices.select("crawl", F.col("id").alias("src")), ["crawl", "src"], "left_semi")
     edges = edges.select("crawl", "src", "dst")
-    root = out_root or results_root(spark, tables_dir)
+    # The graph of the topic pages has a folder of its own, beside that of all pages.
+    root = out_root or f"{results_root(spark, tables_dir)}/topic"
     CrawlTable(spark, root, "pagerank/edges", schemas.RANK_EDGES).replace(links.edge_weights(edges), ids)
     table = CrawlTable(spark, root, "pagerank/vertices", schemas.RANK_VERTICES)
     table.replace(graph.pagerank(edges, vertices), ids)
@@ -138,22 +140,22 @@ def pt_score_of(frequency: DataFrame, ranks: DataFrame, rank_range=(1.0, 10.0),
     return joined.select("crawl", "url", score.alias("pt_score"))
 
 
-def pt_score(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None = None, out_root: str | None = None) -> DataFrame:
+def pt_score(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None = None, out_root: str | None = None, fraction: float = 0.1) -> DataFrame:
     """Relevance plus importance per topic page, stored as ``PT_score``."""
     ids = crawl_ids_list(spark, tables_dir, crawls)
     frequency = page_term_frequency(spark, tables_dir, ids, out_root=out_root)
-    ranks = topic_pagerank(spark, tables_dir, ids, out_root=out_root)
+    ranks = topic_pagerank(spark, tables_dir, ids, fraction, out_root=out_root)
     table = CrawlTable(spark, out_root or results_root(spark, tables_dir), "PT_score", schemas.PT_SCORE)
     table.replace(pt_score_of(frequency, ranks), ids)
     return table.read(ids)
 
 
-def rank_pages(spark: SparkSession, tables_dir: str, k: int | None = None, crawls: Iterable[str] | None = None) -> DataFrame:
+def rank_pages(spark: SparkSession, tables_dir: str, k: int | None = None, crawls: Iterable[str] | None = None, fraction: float = 0.1) -> DataFrame:
     """Topic pages per crawl by PT score, highest first; positions from 1, up to ``k``.
 
     With ``k`` the ranking is a per-crawl top-k (a partial top-k per task, then a small
     shuffle); without it every page is numbered by a distributed sort."""
-    scores = pt_score(spark, tables_dir, crawls)
+    scores = pt_score(spark, tables_dir, crawls, fraction=fraction)
     order = [F.desc("pt_score"), F.asc("url")]
     if k is None:
         ranked = ranking.positions_within(scores, "crawl", order)

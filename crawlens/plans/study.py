@@ -42,7 +42,7 @@ CLOUD = T.StructType([
 def run_topic_study(
     spark: SparkSession, tables_dir: str, config: StudyConfig = StudyConfig(), out_root: str | None = None
 ) -> DataFrame:
-    root = out_root or results_root(spark, tables_dir)
+    root = out_root or f"{results_root(spark, tables_dir)}/study"
     ids = crawl_ids_list(spark, tables_dir, config.crawls)
     selection = {"tld": config.tld, "term": config.term, "section": config.section}
     pages = records.page_inputs(topic_pages(spark, tables_dir, ids, **selection))

@@ -78,7 +78,8 @@ def results_root(spark: SparkSession, tables_dir: str) -> str:
 
     One folder per input location, so studies over different inputs never share a table.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    location = tables_dir.rstrip("/") if ":/" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(location.encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return f"{work_root(spark)}/crawlens/{name}-{tag}"
 

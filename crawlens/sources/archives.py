@@ -4,14 +4,16 @@ An archive is a series of gzip members, one per record.  A record is ``WARC/1.0`
 header lines, a blank line, ``Content-Length`` bytes of payload and two CRLFs.  Gzip
 files cannot be split, so each file is one unit of work: ``read_archive_records`` runs
 ``mapInArrow`` over a DataFrame of file paths (spread over tasks), streams each file
-once, and emits record batches of bounded size.  Records are found by their declared
-length, never by searching for ``WARC/1.0``, which may occur inside a payload.
+once, and emits record batches of bounded size.  Records are found by their gzip member,
+so a damaged one changes no other, and a payload may hold ``WARC/1.0`` itself.
 """
 
 from __future__ import annotations
 
-import gzip
+import io
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,8 @@ RECORD_DDL = (
     "content_type string, content_length bigint, payload binary, error string"
 )
 
+ARCHIVE_RECORDS = "path string, record_no bigint, warc_type string, target_uri string, status string, payload binary"
+
 
 def read_archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of archive files (gzip is decoded by the text source), with their file."""
@@ -48,43 +52,56 @@ def _open(path: str):
     from pyarrow import fs
 
     filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return gzip.GzipFile(fileobj=filesystem.open_input_stream(inner, compression=None))
-
-
-def _records(path: str, name: str) -> Iterator[dict]:
-    """Records of one archive, in file order; a cut-off record is marked ``truncated``."""
-    with _open(path) as stream:
-        number = 0
-        while True:
-            line = stream.readline()
-            if not line:
+    return filesystem.open_input_stream(inner, compression=None)
+
+
+def gzip_members(stream, chunk: int = 1 << 20) -> Iterator[tuple[bytes, str | None]]:
+    """Each gzip member's bytes, with ``truncated`` if it breaks off.
+
+    Bytes that are no gzip give one empty member marked ``bad_header`` and end the file.
+    """
+    waiting = stream.read(chunk)
+    while waiting:
+        member, parts = zlib.decompressobj(31), []
+        while waiting and not member.eof:
+            try:
+                parts.append(member.decompress(waiting))
+            except zlib.error:
+                yield b"", "bad_header"
                 return
-            if not line.strip():
-                continue
-            if not line.startswith(b"WARC/"):
-                yield {"file": name, "record_no": number, "error": "bad_header", "payload": b""}
-                return
-            headers: dict[str, str] = {}
-            while True:
-                h = stream.readline()
-                if not h or h in (b"\r\n", b"\n"):
-                    break
-                key, _, value = h.decode("utf-8", "replace").partition(":")
-                headers[key.strip().lower()] = value.strip()
-            length = int(headers.get("content-length", "0") or 0)
-            payload = stream.read(length)
-            yield {
-                "file": name,
-                "record_no": number,
-                "warc_type": headers.get("warc-type"),
-                "target_uri": headers.get("warc-target-uri"),
-                "record_date": headers.get("warc-date"),
-                "content_type": headers.get("content-type"),
-                "content_length": length,
-                "payload": payload,
-                "error": "truncated" if len(payload) < length else None,
-            }
-            number += 1
+            waiting = member.unused_data or stream.read(chunk)
+        yield b"".join(parts), None if member.eof else "truncated"
+
+
+def parse_record(member: bytes, damage: str | None = None) -> dict:
+    """One record from one gzip member; ``error`` says what is damaged, null if nothing is."""
+    head, end, rest = member.partition(b"\r\n\r\n")
+    headers: dict[str, str] = {}
+    for line in head.split(b"\r\n")[1:] if end else []:
+        key, _, value = line.decode("utf-8", "replace").partition(":")
+        headers.setdefault(key.strip().lower(), value.strip())
+    declared = headers.get("content-length", "")
+    length = int(declared) if declared.isascii() and declared.isdigit() else None
+    if not damage and (not member.startswith(b"WARC/") or length is None):
+        damage = "bad_header"
+    if damage == "bad_header":
+        return {"error": damage, "payload": b""}
+    payload = rest[:length]
+    return {
+        "warc_type": headers.get("warc-type"),
+        "target_uri": headers.get("warc-target-uri"),
+        "record_date": headers.get("warc-date"),
+        "content_type": headers.get("content-type"),
+        "content_length": length,
+        "payload": payload,
+        "error": damage or ("truncated" if len(payload) < length else None),
+    }
+
+
+def _records(stream, name: str) -> Iterator[dict]:
+    """Records of one archive, in file order.  A damaged record changes no other."""
+    for number, member in enumerate(gzip_members(stream)):
+        yield {"file": name, "record_no": number} | parse_record(*member)
 
 
 def _batches(wanted: frozenset[str] | None, max_rows: int, max_bytes: int):
@@ -93,7 +110,7 @@ def _batches(wanted: frozenset[str] | None, max_rows: int, max_bytes: int):
         size = 0
         for batch in batches:
             for path, name in zip(batch.column("path").to_pylist(), batch.column("name").to_pylist()):
-                for rec in _records(path, name):
+                for rec in _records(_open(path), name):
                     if wanted is not None and rec.get("target_uri") not in wanted:
                         continue
                     rows.append(rec)
@@ -113,9 +130,28 @@ def read_archive_records(
     max_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Records of the archives in ``files`` (columns ``path``, the location to open, and
-    ``name``, the archive's name in the output).  Files are spread one per partition, and
+    ``name``, the archive's name in the output).  Files are spread over all partitions, and
     output batches stay under ``max_rows`` rows and ``max_bytes`` of payload."""
     n = max(files.sparkSession.sparkContext.defaultParallelism, 1)
     spread = files.select("path", "name").repartition(n, "name")
     wanted = frozenset(wanted_uris) if wanted_uris is not None else None
     return spread.mapInArrow(_batches(wanted, max_rows, max_bytes), RECORD_DDL)
+
+
+def records_of_contents(files: DataFrame) -> DataFrame:
+    """Records of archives held in a table (``path``, and ``data`` with the file's bytes).
+
+    One row per gzip member: path, record_no (from 0), warc_type, target_uri, status
+    (``ok``, ``truncated`` or ``bad_header``) and payload (null unless ``ok``).
+    """
+    schema = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("warc_type", pa.string()), ("target_uri", pa.string()), ("status", pa.string()), ("payload", pa.binary())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, data in zip(batch.column("path"), batch.column("data")):
+                records = _records(io.BytesIO(data.as_py() or b""), path.as_py())
+                while some := list(islice(records, 500)):
+                    rows = [r | {"path": r["file"], "status": r["error"] or "ok", "payload": None if r["error"] else r["payload"]} for r in some]
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return files.select("path", "data").mapInArrow(run, ARCHIVE_RECORDS)

@@ -49,19 +49,21 @@ def _latest_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return all_batches.join(F.broadcast(last), "batch").drop("batch")
 
 
-def parquet_stream(spark: SparkSession, source: str, schema, max_files: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream over ``source``: a folder that receives Parquet files, or one file
     (streamed as its folder filtered to that name)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 
-def index_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def index_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     return parquet_stream(spark, source, schemas.URL_INDEX, max_files)
 
 
@@ -74,7 +76,7 @@ def start_topic_counts(
     tld: str = "uk",
     term: str = "covid",
     section: str = "/news/",
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Start a query counting topic captures per crawl (and UTC day) from index files
     arriving at ``source``; it processes what is there and stops (``availableNow``)."""
@@ -132,7 +134,7 @@ def start_page_frequency(
     checkpoint: str,
     sink: str,
     terms: Iterable[str] = TEXT_TERMS,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Start a query scoring text records from archive-record files arriving at ``source``."""
     reduce = _frequency_candidates(tuple(terms))
