@@ -9,8 +9,8 @@ schema:
   their non-stopword words, the best three are kept in page order, and the result is cut
   to ``max_length`` words.  A caller with a model passes ``model_factory``; it runs as a
   batched pandas UDF, loaded once per Python worker.
-* ``fit_emotion_classifier`` trains a Spark ML pipeline (word presence, chi-squared
-  word selection, multinomial logistic regression) on labelled example texts; the
+* ``fit_emotion_classifier`` trains a Spark ML pipeline (word presence, multinomial
+  logistic regression) on labelled example texts; the
   fitted model labels summaries or page text in batches inside the executors.
 """
 
@@ -21,12 +21,11 @@ from collections.abc import Callable, Iterable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     RegexTokenizer,
     StringIndexer,
     StringIndexerModel,
-    UnivariateFeatureSelector,
 )
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +33,6 @@ from pyspark.sql.types import StringType
 
 from crawlens.config import EMOTIONS, NEGATIVE_EMOTIONS
 from crawlens.functions.text import letter_tokens
-from crawlens.session import small_dimension
 
 
 # ------------------------------------------------------------------- lexicon
@@ -51,7 +49,7 @@ def lexicon_emotion(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Tokens meet the lexicon in a broadcast hash join inside the scan stage (the lexicon's
     size is checked first); only per-page, per-emotion counts are shuffled."""
-    lex = small_dimension(clean_lexicon(lexicon))
+    lex = clean_lexicon(lexicon)
     tokens = texts.select("crawl", "url", F.explode(letter_tokens(F.col("text"))).alias("tok"))
     counts = tokens.join(lex, "tok").groupBy("crawl", "url", "emotion").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("crawl", "url").agg(
@@ -112,9 +110,14 @@ def extractive_summary(texts: DataFrame, stopwords: list[str], sentences: int =
 
 
 def model_summary(texts: DataFrame, model_factory: Callable[[], Callable], batch_size: int = 16) -> DataFrame:
-    """(crawl, url, summary) from a caller's sequence model, batched with Arrow.
+    """(crawl, url, summary) from a caller's sequence model (see ``batch_model``)."""
+    return texts.select("crawl", "url", batch_model(model_factory, batch_size)(F.translate("text", "/", " ")).alias("summary"))
 
-    ``model_factory()`` returns ``predict(list_of_texts) -> list_of_summaries``; it is
+
+def batch_model(model_factory: Callable[[], Callable], batch_size: int = 16) -> Callable:
+    """A caller's model as a column function from text to text, batched with Arrow.
+
+    ``model_factory()`` returns ``predict(list_of_texts) -> list_of_results``; it is
     called once per Python worker."""
     from pyspark.ml.functions import predict_batch_udf
     import numpy as np
@@ -127,28 +130,20 @@ def model_summary(texts: DataFrame, model_factory: Callable[[], Callable], batch
 
         return run
 
-    summarize_udf = predict_batch_udf(make_predict, return_type=StringType(), batch_size=batch_size)
-    return texts.select("crawl", "url", summarize_udf(F.translate("text", "/", " ")).alias("summary"))
+    return predict_batch_udf(make_predict, return_type=StringType(), batch_size=batch_size)
 
 
 # ---------------------------------------------------------------- classifier
 
-def emotion_pipeline(top_features: int = 120, reg: float = 0.01) -> Pipeline:
-    """Lower-cased letter runs, binary word presence (words seen in at least two texts),
-    the ``top_features`` words most dependent on the label by a chi-squared test, and a
-    multinomial logistic regression.  Keeping only label-bearing words matters because
-    the example texts carry a few emotion cues among many filler words."""
+def emotion_pipeline(buckets: int = 1 << 13, reg: float = 0.004) -> Pipeline:
+    """Lower-cased letter runs, hashed to word presence, and a multinomial logistic
+    regression.  Every word takes part; the penalty on absolute weights leaves filler words
+    without weight, which matters because the example texts carry few emotion cues."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True)
-    words = CountVectorizer(inputCol="tokens", outputCol="words", minDF=2.0, binary=True)
+    words = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
     indexer = StringIndexer(inputCol="emotion", outputCol="label", stringOrderType="alphabetAsc")
-    selector = (
-        UnivariateFeatureSelector(featuresCol="words", outputCol="features", labelCol="label", selectionMode="numTopFeatures")
-        .setFeatureType("categorical")
-        .setLabelType("categorical")
-        .setSelectionThreshold(top_features)
-    )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg, maxIter=100)
-    return Pipeline(stages=[tokenizer, words, indexer, selector, lr])
+    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=1.0, maxIter=60)
+    return Pipeline(stages=[tokenizer, words, indexer, lr])
 
 
 def fit_emotion_classifier(examples: DataFrame) -> PipelineModel:
@@ -165,4 +160,4 @@ def classify(model: PipelineModel, df: DataFrame, text_col: str = "text") -> Dat
     scoring = PipelineModel(stages=stages)
     texts = df.withColumnRenamed(text_col, "text") if text_col != "text" else df
     out = scoring.transform(texts.withColumn("text", F.coalesce("text", F.lit(""))))
-    return out.drop("tokens", "words", "features", "rawPrediction", "probability", "prediction")
+    return out.drop("tokens", "features", "rawPrediction", "probability", "prediction")

@@ -8,7 +8,7 @@ join's runtime Bloom filter drops records of unwanted pages before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlens import schemas
@@ -19,17 +19,21 @@ from crawlens.functions.text import crawl_of_path, is_truncated, is_valid_utf8,
 
 def wet_status(records: DataFrame) -> DataFrame:
     """Adds ``status`` to every text record: the first of no_uri, truncated, bad_utf8,
-    duplicate (an earlier conversion record of the same URL in the same file), ok."""
+    duplicate (an earlier conversion record of the same URL in the same file), ok.
+
+    Only keys are grouped to find the URLs with several records, which are few; no
+    payload is sorted or gathered by URL."""
     conversion = F.col("warc_type") == "conversion"
-    first_conv = F.min(F.when(conversion, F.col("record_no"))).over(Window.partitionBy("file", "target_uri"))
+    keyed = records.where(conversion & F.col("target_uri").isNotNull()).groupBy("file", "target_uri")
+    repeated = keyed.agg(F.min("record_no").alias("first_no"), F.max("record_no").alias("last_no")).where("first_no < last_no").drop("last_no")
     status = (
         F.when(~conversion | F.col("target_uri").isNull(), F.lit("no_uri"))
         .when(is_truncated(F.col("payload"), F.col("content_length")), F.lit("truncated"))
         .when(~is_valid_utf8(F.col("payload")), F.lit("bad_utf8"))
-        .when(first_conv < F.col("record_no"), F.lit("duplicate"))
+        .when(F.col("first_no") < F.col("record_no"), F.lit("duplicate"))
         .otherwise(F.lit("ok"))
     )
-    return records.withColumn("status", status)
+    return records.join(repeated, ["file", "target_uri"], "left").select(*records.columns, status.alias("status"))
 
 
 def page_inputs(topic_pages: DataFrame) -> DataFrame:

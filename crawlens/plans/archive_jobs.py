@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.session import new_run_dir
-from crawlens.sources.archives import ARCHIVE_RECORDS, records_of_contents
+from crawlens.sources.archives import ARCHIVE_RECORDS, line_counts_of_contents, records_of_contents
+
+
+def archive_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text lines of every archive file, a first look at an archive: file, lines."""
+    return line_counts_of_contents(spark.read.parquet(f"{tables_dir}/archive_files.parquet"))
 
 
 def archive_records(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

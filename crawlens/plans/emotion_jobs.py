@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens.config import NEGATIVE_EMOTIONS
 from crawlens.operators import emotion, keywords, records, selection
 from crawlens.session import results_root
+from crawlens.sources.storage import exists
 from crawlens.sources.tables import index_scan, read_emotion_examples, read_emotion_lexicon, read_wet_records
 
 
@@ -76,32 +77,32 @@ SELECT crawl, url, emotion FROM ({LEXICON_PAGE_EMOTION_SQL}) WHERE emotion IN ('
 
 # ------------------------------------------------------------------ classifier
 
-def model_path(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> str:
-    return f"{out_root or results_root(spark, tables_dir)}/emotion_classifier"
+def _held_out() -> Column:
+    return F.col("example_id") % 5 == 0
 
 
-def train_emotion_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Fit on labelled examples whose id is not a multiple of 5, store the model, and
-    predict the held-out examples (ids that are multiples of 5)."""
-    examples = read_emotion_examples(spark, tables_dir)
-    held_out = F.col("example_id") % 5 == 0
-    model = emotion.fit_emotion_classifier(examples.where(~held_out))
-    model.write().overwrite().save(model_path(spark, tables_dir, out_root))
-    return emotion.classify(model, examples.where(held_out).select("example_id", "text")).select("example_id", "predicted")
+def trained_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> PipelineModel:
+    """The classifier fitted on the labelled examples whose id is not a multiple of 5.
+
+    It is stored under a checksum of those examples, so it is fitted again whenever they
+    change and reused while they don't."""
+    examples = read_emotion_examples(spark, tables_dir).where(~_held_out()).select("text", "emotion")
+    n, checksum = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("text", "emotion") % 2**40), F.lit(0))).first()
+    path = f"{out_root or results_root(spark, tables_dir)}/emotion_classifier/{n}-{checksum}"
+    if not exists(spark, f"{path}/stages"):
+        emotion.fit_emotion_classifier(examples).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
-def load_or_train(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> PipelineModel:
-    path = model_path(spark, tables_dir, out_root)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        train_emotion_classifier(spark, tables_dir, out_root)
-        return PipelineModel.load(path)
+def train_emotion_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Fit and store the classifier, and predict the held-out examples."""
+    held_out = read_emotion_examples(spark, tables_dir).where(_held_out()).select("example_id", "text")
+    return emotion.classify(trained_classifier(spark, tables_dir, out_root), held_out).select("example_id", "predicted")
 
 
 def score_page_emotion_learned(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The trained classifier applied to every selected page's text."""
-    model = load_or_train(spark, tables_dir, out_root)
+    model = trained_classifier(spark, tables_dir, out_root)
     texts = emotion_texts(spark, tables_dir)
     return emotion.classify(model, texts).select("crawl", "url", F.col("predicted").alias("emotion"))
 
@@ -116,10 +117,12 @@ def summarize_pages(spark: SparkSession, tables_dir: str, max_length: int = 200,
     return emotion.extractive_summary(texts, keywords.english_stopwords(), max_length=max_length)
 
 
-def classify_emotion_model(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Each page summary labelled by the trained emotion classifier."""
-    model = load_or_train(spark, tables_dir, out_root)
+def classify_emotion_model(spark: SparkSession, tables_dir: str, out_root: str | None = None, model_factory=None) -> DataFrame:
+    """Each page summary labelled by the trained emotion classifier, or by the caller's model."""
     summaries = summarize_pages(spark, tables_dir)
+    if model_factory is not None:
+        return summaries.withColumn("emotion", emotion.batch_model(model_factory)("summary"))
+    model = trained_classifier(spark, tables_dir, out_root)
     return emotion.classify(model, summaries.withColumnRenamed("summary", "text")).select(
         "crawl", "url", F.col("text").alias("summary"), F.col("predicted").alias("emotion")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from crawlens.config import EXPLORE_URL_TERMS
 from crawlens.functions.text import crawl_id, sibling_path
 from crawlens.operators import selection, volume
-from crawlens.session import small_dimension
 from crawlens.sources.tables import index_scan as scan
 from crawlens.sources.tables import read_crawls, read_url_index, study_crawl_ids
 
@@ -98,7 +97,7 @@ TOPIC_PAGES_SQL = f"SELECT crawl, url, warc_filename FROM ({_TOPIC_ROWS_SQL})"
 
 def topic_volume(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None = None, **selection_args) -> DataFrame:
     """Topic captures per crawl of the study, 0 for crawls without any; one index scan."""
-    ids = small_dimension(study_crawl_ids(spark, tables_dir, crawls))
+    ids = study_crawl_ids(spark, tables_dir, crawls)
     return volume.topic_volume(ids, topic_pages(spark, tables_dir, crawls, **selection_args))
 
 
@@ -110,7 +109,7 @@ GROUP BY 1
 
 
 def topic_volume_distinct_urls(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None = None, **selection_args) -> DataFrame:
-    ids = small_dimension(study_crawl_ids(spark, tables_dir, crawls))
+    ids = study_crawl_ids(spark, tables_dir, crawls)
     return volume.topic_volume_distinct_urls(ids, topic_pages(spark, tables_dir, crawls, **selection_args))
 
 
@@ -179,7 +178,7 @@ def topic_share_by_crawl(
     domain = selection.filter_tld(scan(spark, tables_dir, crawls), tld).withColumn(
         "is_topic", selection.topic_condition(tld, term, section)
     )
-    ids = small_dimension(study_crawl_ids(spark, tables_dir, crawls))
+    ids = study_crawl_ids(spark, tables_dir, crawls)
     return volume.topic_share(ids, domain)
 
 
@@ -210,7 +209,7 @@ WHERE position <= 10
 
 def topic_host_trend(spark: SparkSession, tables_dir: str, k: int = 10, crawls: Iterable[str] | None = None) -> DataFrame:
     """Shares of the leading topic hosts per crawl, with the change from the previous crawl."""
-    ids = small_dimension(study_crawl_ids(spark, tables_dir, crawls))
+    ids = study_crawl_ids(spark, tables_dir, crawls)
     return volume.host_share_trend(ids, topic_page_rows(spark, tables_dir, crawls), k)
 
 
@@ -235,7 +234,7 @@ LEFT JOIN s p ON p.crawl = ids.previous_crawl AND p.url_host_name = s.url_host_n
 
 def late_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct captures fetched outside their crawl's window, all subsets."""
-    crawls = small_dimension(read_crawls(spark, tables_dir))
+    crawls = read_crawls(spark, tables_dir)
     return volume.late_captures(read_url_index(spark, tables_dir), crawls)
 
 
@@ -250,7 +249,7 @@ WHERE c.crawl IS NULL OR i.fetch_time < c.start_time OR i.fetch_time >= c.end_ti
 
 def index_quality_by_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, captures, repeats, URLs, late captures and missing domains per crawl."""
-    crawls = small_dimension(read_crawls(spark, tables_dir))
+    crawls = read_crawls(spark, tables_dir)
     return volume.index_quality(read_url_index(spark, tables_dir), crawls)
 
 

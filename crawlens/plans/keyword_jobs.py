@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlens import schemas
+from crawlens.config import TEXT_TERMS
+from crawlens.functions.text import term_frequency
 from crawlens.operators import keywords as kw
-from crawlens.plans.text_jobs import crawl_ids_list, fetch_text, page_term_frequency
-from crawlens.session import results_root
+from crawlens.plans.text_jobs import crawl_ids_list, fetch_text, frequency_table, parameters_of
+from crawlens.session import checkpointed, results_root
 from crawlens.sources.storage import CrawlTable, export_rows
 
 
@@ -35,7 +37,13 @@ def keyword_counts(spark: SparkSession, tables_dir: str, crawls: Iterable[str] |
 
 
 def _inputs(spark: SparkSession, tables_dir: str, crawls) -> tuple[DataFrame, DataFrame]:
-    return page_keywords(spark, tables_dir, crawls), page_term_frequency(spark, tables_dir, crawls)
+    """Stored keywords and relevance of each page, from one read of the texts."""
+    ids = crawl_ids_list(spark, tables_dir, crawls)
+    text = checkpointed(fetch_text(spark, tables_dir, ids))
+    keywords, frequency = keyword_table(spark, tables_dir), frequency_table(spark, tables_dir)
+    keywords.replace(kw.extract_keywords(text), ids)
+    frequency.replace(text.select("crawl", "url", term_frequency(F.col("text"), TEXT_TERMS)), ids, parameters_of(TEXT_TERMS))
+    return keywords.read(ids), frequency.read(ids)
 
 
 def keyword_importance(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:

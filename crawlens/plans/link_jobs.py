@@ -101,6 +101,8 @@ def topic_pagerank(
     fraction: float = 0.1,
     seed: int = 0,
     out_root: str | None = None,
+    reset: float = 0.15,
+    iterations: int = 10,
     **selection_args,
 ) -> DataFrame:
     """The original graph job over a seeded sample of topic pages.
@@ -126,7 +128,7 @@ def topic_pagerank(
     root = out_root or f"{results_root(spark, tables_dir)}/topic"
     CrawlTable(spark, root, "pagerank/edges", schemas.RANK_EDGES).replace(links.edge_weights(edges), ids)
     table = CrawlTable(spark, root, "pagerank/vertices", schemas.RANK_VERTICES)
-    table.replace(graph.pagerank(edges, vertices), ids)
+    table.replace(graph.pagerank(edges, vertices, reset, iterations), ids)
     return table.read(ids)
 
 

@@ -20,13 +20,13 @@ def streaming_daily_topic_captures(spark: SparkSession, tables_dir: str, run_dir
     """Topic captures per crawl and UTC day from the index read as a stream."""
     run = run_dir or new_run_dir(spark, "stream-daily-captures")
     S.run_topic_counts(spark, table_path(tables_dir, "url_index"), f"{run}/state", f"{run}/out", by_day=True)
-    return S.daily_captures_result(spark, f"{run}/out")
+    return S.daily_captures_result(spark, f"{run}/out", study_crawl_ids(spark, tables_dir))
 
 
 DAILY_TOPIC_CAPTURES_SQL = """
 SELECT substr(crawl, 9) AS crawl, (fetch_time AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n
 FROM url_index
-WHERE subset = 'warc' AND url_host_tld = 'uk' AND contains(lower(url), 'covid') AND contains(lower(url), '/news/')
+WHERE subset = 'warc' AND crawl IN (SELECT crawl FROM crawls) AND url_host_tld = 'uk' AND contains(lower(url), 'covid') AND contains(lower(url), '/news/')
 GROUP BY ALL
 """
 

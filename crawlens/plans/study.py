@@ -57,7 +57,7 @@ def run_topic_study(
 
     frequency = store("news_word_frequency", schemas.WORD_FREQUENCY, text.select("crawl", "url", term_frequency(F.col("text"), config.text_terms)))
     keywords = store("news_keywords", schemas.PAGE_KEYWORDS, kw.extract_keywords(text))
-    ranks = topic_pagerank(spark, tables_dir, ids, config.sample_fraction, config.sample_seed, out_root=root, **selection)
+    ranks = topic_pagerank(spark, tables_dir, ids, config.sample_fraction, config.sample_seed, root, config.pagerank_reset, config.pagerank_iterations, **selection)
     written["pagerank/vertices"] = {r.crawl: r.n for r in ranks.groupBy("crawl").agg(F.count(F.lit(1)).alias("n")).collect()}
     store("PT_score", schemas.PT_SCORE, pt_score_of(frequency, ranks))
     store("keyword_importance", IMPORTANCE, kw.keyword_importance(keywords, frequency))

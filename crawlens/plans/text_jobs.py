@@ -7,6 +7,7 @@ process, and a restarted run skips crawls already committed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,6 +158,11 @@ def frequency_table(spark: SparkSession, tables_dir: str, out_root: str | None =
     return CrawlTable(spark, out_root or results_root(spark, tables_dir), "news_word_frequency", schemas.WORD_FREQUENCY)
 
 
+def parameters_of(terms: Iterable[str], **selection_args) -> str:
+    """What stored relevance depends on besides the tables, as text for the commit log."""
+    return json.dumps({"terms": list(terms), **selection_args}, sort_keys=True)
+
+
 def crawl_ids_list(spark: SparkSession, tables_dir: str, crawls: Iterable[str] | None) -> list[str]:
     """Crawl ids as a driver-side list (the crawl dimension: one short row per crawl)."""
     return [r.crawl for r in study_crawl_ids(spark, tables_dir, crawls).collect()]
@@ -173,7 +179,7 @@ def page_term_frequency(
     """Score and store relevance for the chosen crawls; returns their stored rows."""
     ids = crawl_ids_list(spark, tables_dir, crawls)
     table = frequency_table(spark, tables_dir, out_root)
-    table.replace(page_frequency(spark, tables_dir, ids, terms, **selection_args), ids)
+    table.replace(page_frequency(spark, tables_dir, ids, terms, **selection_args), ids, parameters_of(terms, **selection_args))
     return table.read(ids)
 
 
@@ -185,13 +191,16 @@ def resume_term_frequency(
     out_root: str | None = None,
     **selection_args,
 ) -> DataFrame:
-    """Finish a stopped relevance run: skip committed crawls, redo the rest (a partially
-    written crawl is replaced whole).  Returns the whole stored table."""
+    """Finish a stopped relevance run: skip crawls committed with the same parameters,
+    redo the rest (a partially written crawl is replaced whole).  Returns the whole
+    stored table."""
     ids = crawl_ids_list(spark, tables_dir, crawls)
     table = frequency_table(spark, tables_dir, out_root)
-    todo = [c for c in ids if c not in table.complete_crawls(ids)]
+    parameters = parameters_of(terms, **selection_args)
+    complete = table.complete_crawls(ids, parameters)
+    todo = [c for c in ids if c not in complete]
     if todo:
-        table.replace(page_frequency(spark, tables_dir, todo, terms, **selection_args), todo)
+        table.replace(page_frequency(spark, tables_dir, todo, terms, **selection_args), todo, parameters)
     return table.read()
 
 

@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 # SQL settings the jobs are planned for; a cluster session should carry them as well.
@@ -26,6 +25,11 @@ JOB_SETTINGS = {
     # and it keeps the payloads of all other records out of the shuffle.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4GB",
+    # Eight bits for each of the 40 million pages that 4 GB hold, so the filter still filters.
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "40000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "40000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "320000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "320000000",
 }
 
 
@@ -93,13 +97,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def small_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a dimension table only after checking that it is small.
-
-    Counting a dimension is cheap.  Above ``max_rows`` the table is returned unhinted and
-    the planner falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -48,6 +48,23 @@ def archive_line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def line_counts_of_contents(files: DataFrame) -> DataFrame:
+    """Text lines of archives held in a table (``path``, ``data``), as (file, lines).
+
+    A last line without a line end counts; what follows damage in a file can't be read."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, data in zip(batch.column("path"), batch.column("data")):
+                lines, last = 0, b"\n"
+                for member, _ in gzip_members(io.BytesIO(data.as_py() or b"")):
+                    lines += member.count(b"\n")
+                    last = member[-1:] or last
+                yield pa.RecordBatch.from_pydict({"file": [path.as_py()], "lines": [lines + (last != b"\n")]})
+
+    return files.select("path", "data").mapInArrow(run, "file string, lines long")
+
+
 def _open(path: str):
     from pyarrow import fs
 

@@ -4,8 +4,9 @@ A rerun replaces exactly the crawls it processed, empty ones included, and leave
 other crawl as it was.  Each crawl's partition is swapped in when Spark commits the job
 (dynamic partition overwrite stages the new files first), so a crawl holds either its old
 rows or its new ones.  After a successful write a commit row (crawl, rows, run id) is
-appended to the table's log; a crawl whose stored row count matches its last commit is
-complete, which is what a restarted job uses to skip finished crawls.
+appended to the table's log, with the parameters the rows were made with; a crawl whose
+stored row count and parameters match its last commit is complete, which is what a
+restarted job uses to skip finished crawls.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("parameters", T.StringType()),
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,7 +49,7 @@ class CrawlTable:
 
     # ------------------------------------------------------------------ reading
     def read(self, crawls: Iterable[str] | None = None) -> DataFrame:
-        if _exists(self.spark, self.path):
+        if exists(self.spark, self.path):
             df = self.spark.read.schema(self.schema).parquet(self.path)
         else:
             df = self.spark.createDataFrame([], self.schema)
@@ -56,28 +58,30 @@ class CrawlTable:
         return df.select("crawl", *[c for c in self.schema.fieldNames() if c != "crawl"])
 
     def commits(self) -> DataFrame:
-        if _exists(self.spark, self.log_path):
+        if exists(self.spark, self.log_path):
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
         return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def complete_crawls(self, crawls: Iterable[str]) -> set[str]:
-        """Crawls whose stored rows match their last commit; at most one row per crawl
-        reaches the driver."""
+    def complete_crawls(self, crawls: Iterable[str], parameters: str = "") -> set[str]:
+        """Crawls whose stored rows match their last commit, made with ``parameters``; at
+        most one row per crawl reaches the driver."""
         wanted = list(crawls)
         last = (
             self.commits()
             .where(F.col("crawl").isin(wanted))
             .groupBy("crawl")
-            .agg(F.max_by("rows", "committed_at").alias("rows"))
+            .agg(F.max_by(F.struct("rows", "parameters"), "committed_at").alias("last"))
+            .where(F.coalesce("last.parameters", F.lit("")) == parameters)
+            .select("crawl", "last.rows")
         )
         stored = self.read(wanted).groupBy("crawl").agg(F.count(F.lit(1)).alias("stored"))
         both = last.join(stored, "crawl", "left").where(F.coalesce("stored", F.lit(0)) == F.col("rows"))
         return {r.crawl for r in both.select("crawl").collect()}
 
     # ------------------------------------------------------------------ writing
-    def replace(self, df: DataFrame, crawls: Iterable[str]) -> dict[str, int]:
+    def replace(self, df: DataFrame, crawls: Iterable[str], parameters: str = "") -> dict[str, int]:
         """Replace the partitions of ``crawls`` with the rows of ``df`` (which must hold
-        only those crawls); returns rows written per crawl."""
+        only those crawls); returns rows written per crawl.  ``parameters`` is logged."""
         crawls = list(dict.fromkeys(crawls))
         data = df.select(*self.schema.fieldNames()).where(F.col("crawl").isin(crawls))
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,19 +97,19 @@ class CrawlTable:
             body = T.StructType([f for f in self.schema.fields if f.name != "crawl"])
             for crawl in crawls:
                 part = f"{self.path}/crawl={crawl}"
-                if crawl not in counts and _exists(self.spark, part):
+                if crawl not in counts and exists(self.spark, part):
                     # Overwriting the partition folder with no rows removes the old crawl.
                     self.spark.createDataFrame([], body).write.mode("overwrite").parquet(part)
-            self._log({c: counts.get(c, 0) for c in crawls})
+            self._log({c: counts.get(c, 0) for c in crawls}, parameters)
             return {c: counts.get(c, 0) for c in crawls}
         finally:
             data.unpersist()
 
-    def _log(self, counts: dict[str, int]) -> None:
+    def _log(self, counts: dict[str, int], parameters: str) -> None:
         run_id = uuid.uuid4().hex
         rows = [(c, int(n), run_id) for c, n in counts.items()]
-        log = self.spark.createDataFrame(rows, "crawl string, rows bigint, run_id string").withColumn(
-            "committed_at", F.current_timestamp()
+        log = self.spark.createDataFrame(rows, "crawl string, rows bigint, run_id string").withColumns(
+            {"committed_at": F.current_timestamp(), "parameters": F.lit(parameters)}
         )
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 

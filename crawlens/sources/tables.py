@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from crawlens import schemas
 from crawlens.functions.text import crawl_id, crawl_name, strip_prefix
-from crawlens.session import small_dimension
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -76,7 +75,7 @@ def index_scan(
         names = sorted({crawl_name(c) for c in crawls})
         index = index.where(F.col("crawl").isin(names))
     else:
-        known = small_dimension(read_crawls(spark, tables_dir).select("crawl"))
+        known = read_crawls(spark, tables_dir).select("crawl")
         index = index.join(known, "crawl", "left_semi")
     return index.select(
         crawl_id(F.col("crawl")).alias("crawl"),

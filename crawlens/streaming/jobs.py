@@ -27,7 +27,6 @@ from crawlens.config import TEXT_TERMS
 from crawlens.functions.text import crawl_id, is_truncated, is_valid_utf8, term_frequency
 from crawlens.operators.selection import topic_condition
 from crawlens.operators.volume import zero_filled
-from crawlens.session import small_dimension
 
 
 def _batch_writer(sink: str):
@@ -98,11 +97,13 @@ def start_topic_counts(
 def topic_volume_result(spark: SparkSession, sink: str, crawl_ids: DataFrame) -> DataFrame:
     """The streamed counts, one row per study crawl, 0 where none arrived."""
     counts = _latest_batch(spark, sink, "crawl string, n long")
-    return zero_filled(small_dimension(crawl_ids), counts, ["n"])
+    return zero_filled(crawl_ids, counts, ["n"])
 
 
-def daily_captures_result(spark: SparkSession, sink: str) -> DataFrame:
-    return _latest_batch(spark, sink, "crawl string, day date, n long").select("crawl", "day", F.col("n").cast("bigint"))
+def daily_captures_result(spark: SparkSession, sink: str, crawl_ids: DataFrame) -> DataFrame:
+    """The streamed counts per day of the study's crawls."""
+    counts = _latest_batch(spark, sink, "crawl string, day date, n long").join(crawl_ids, "crawl", "left_semi")
+    return counts.select("crawl", "day", F.col("n").cast("bigint"))
 
 
 def run_topic_counts(spark: SparkSession, source: str, checkpoint: str, sink: str, **kwargs) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crawlens.functions.text import letter_tokens
 from crawlens.operators.records import json_ok
 from crawlens.operators.volume import late_flag
-from crawlens.plans.archive_jobs import archive_records
+from crawlens.plans.archive_jobs import archive_line_count, archive_records
 from crawlens.session import new_run_dir, results_root
 from crawlens.sources.archives import read_archive_records
 
@@ -40,6 +40,13 @@ def test_archive_records_of_a_damaged_file(spark):
     assert of("e") == [(0, "x", "ok", b"y")]
 
 
+def test_lines_of_archives(spark):
+    root = new_run_dir(spark, "test-archive-lines")
+    rows = [("a", gzip.compress(b"1\n2\n") + gzip.compress(b"3\n4")), ("b", gzip.compress(b"")), ("c", None), ("d", gzip.compress(b"1\n") + b"no gzip")]
+    spark.createDataFrame(rows, "path string, data binary").write.parquet(f"{root}/archive_files.parquet")
+    assert {r.file: r.lines for r in archive_line_count(spark, root).collect()} == {"a": 4, "b": 0, "c": 0, "d": 1}
+
+
 def test_archive_reader_goes_on_after_a_short_record(spark, tmp_path):
     data, want = damaged_archive()
     (tmp_path / "a.gz").write_bytes(data)

@@ -55,7 +55,7 @@ def test_classifier_accuracy_and_case(spark, sf001):
     assert pred.count() == held.count() and pred.where(F.col("predicted").isNull()).count() == 0
     labelled = pred.join(held.where(F.col("emotion").isNotNull()), "example_id")
     assert labelled.where(F.col("predicted") == F.col("emotion")).count() / labelled.count() >= 0.70
-    model = M.load_or_train(spark, sf001, root)
+    model = M.trained_classifier(spark, sf001, root)
     upper = emotion.classify(model, held.select("example_id", F.upper("text").alias("text")))
     assert upper.join(pred.withColumnRenamed("predicted", "p0"), "example_id").where("predicted != p0").count() == 0
 
@@ -68,3 +68,10 @@ def test_stub_model_runs_batched(spark):
 
     got = {r.url: r.summary for r in emotion.model_summary(texts, factory, batch_size=8).collect()}
     assert got["u3"] == "TEXT"
+
+
+def test_a_callers_model_labels_the_summaries(spark, sf001, monkeypatch):
+    pages = spark.createDataFrame([("c", "u1", "good news"), ("c", "u2", "bad news")], "crawl string, url string, summary string")
+    monkeypatch.setattr(M, "summarize_pages", lambda *args: pages)
+    got = M.classify_emotion_model(spark, sf001, model_factory=lambda: lambda batch: ["joy" if "good" in s else "fear" for s in batch])
+    assert sorted(tuple(r) for r in got.collect()) == [("c", "u1", "good news", "joy"), ("c", "u2", "bad news", "fear")]

@@ -120,3 +120,18 @@ def test_resume_and_overwrite_jobs(spark, sf001):
     assert empty_terms.count() == 0
     left = {r.crawl for r in T.frequency_table(spark, sf001, root).read().collect()}
     assert crawls[0] not in left and left == set(crawls[1:])
+
+
+def test_resume_redoes_crawls_stored_with_other_terms(spark, sf001):
+    root = new_run_dir(spark, "test-resume-terms")
+    rows = lambda df: sorted((r.crawl, r.url, r.word_frequency) for r in df.collect())
+    T.page_term_frequency(spark, sf001, terms=["the"], out_root=root)
+    assert rows(T.resume_term_frequency(spark, sf001, out_root=root)) == rows(T.page_frequency(spark, sf001))
+
+
+def test_repeated_records_are_found_without_their_payloads(spark):
+    # Made-up records: three of one page, one of another, one without a page.
+    rows = [("f", i, kind, uri, b"x", 1) for i, kind, uri in [(0, "warcinfo", None), (1, "conversion", "u"), (2, "conversion", "u"), (3, "conversion", "v"), (4, "conversion", "u")]]
+    found = records.wet_status(spark.createDataFrame(rows, "file string, record_no long, warc_type string, target_uri string, payload binary, content_length long"))
+    assert {r.record_no: r.status for r in found.collect()} == {0: "no_uri", 1: "ok", 2: "duplicate", 3: "ok", 4: "duplicate"}
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
