@@ -43,7 +43,7 @@ def test_daily_captures_equal_batch(spark, sf001):
     run = new_run_dir(spark, "test-stream-daily")
     _split(read_url_index(spark, sf001), f"{run}/in", 4)
     S.run_topic_counts(spark, f"{run}/in", f"{run}/state", f"{run}/out", by_day=True)
-    got = sorted((r.crawl, r.day, r.n) for r in S.daily_captures_result(spark, f"{run}/out").collect())
+    got = sorted((r.crawl, r.day, r.n) for r in S.daily_captures_result(spark, f"{run}/out", study_crawl_ids(spark, sf001)).collect())
     topic = index_jobs.topic_page_rows(spark, sf001)
     pages = read_url_index(spark, sf001).where(F.col("subset") == "warc")
     day = F.to_date(F.col("fetch_time"))
