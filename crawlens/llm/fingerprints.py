@@ -17,7 +17,7 @@ SUBSETS, MOST_COMMON = 64, 0.1
 #: Characters that separate terms.
 SEPARATORS = "\n\t\r\v\f.,;:!?\"'()[]{}<>|*#$%&/\\+=_-"
 #: Rows that lie together when each row is compared with the next one.
-TOGETHER = 500
+TOGETHER = 4_000
 
 
 def terms(text: Column) -> Column:
@@ -35,28 +35,40 @@ def common_terms(texts: DataFrame, text: str = "text", most: float = MOST_COMMON
     return each.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("term")
 
 
-def fingerprints(rows: DataFrame, keys: list[str], text: str, common: DataFrame) -> DataFrame:
-    """Fingerprint of each row's text, as ``keys`` and fingerprint; ``keys`` identify a row.
+def numbers(values: list[int]) -> Column:
+    """A constant array of whole numbers."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")
+
+
+def _packed(term: Column, level: Column) -> Column:
+    """Subset, level and 32 bits of hash in one number that sorts by them."""
+    subset = F.shiftleft(F.pmod(term, F.lit(SUBSETS)), 38)
+    return subset.bitwiseOR(F.shiftleft(level.cast("long"), 32)).bitwiseOR(F.xxhash64(term).bitwiseAND(F.lit(2**32 - 1)))
+
+
+def _deepest(found: Column, term: Column) -> Column:
+    """Add a packed term to those found; terms come by subset, the deepest level first."""
+    last = F.element_at(found, -1)
+    together = F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(last.bitwiseXOR(term.bitwiseAND(F.lit(2**32 - 1)))))
+    return F.when(F.shiftright(last, 32) == F.shiftright(term, 32), together).when(F.shiftright(last, 38) == F.shiftright(term, 38), found).otherwise(F.concat(found, F.array(term)))
+
+
+def with_fingerprint(rows: DataFrame, text: str, name: str, common: Column) -> DataFrame:
+    """Add the fingerprint of a text column; ``common`` is the array of the common terms' hashes.
 
     A fingerprint lists the subset and hash (10 hex digits) of every subset in which the
-    text has terms.  A text with no term in the band uses its common terms, and one
-    without terms has no row.  Rows partitioned by some of the keys are not shuffled.
+    text has terms.  A text with no term in the band uses its common terms; one without
+    terms has an empty fingerprint.  Each row is worked on where it is.
     """
-    each = rows.select(*keys, F.explode(terms(F.col(text))).alias("word")).where("word != ''").select(*keys, F.xxhash64("word").alias("term"))
-    known = common.select("term", F.lit(True).alias("common"))
-    each = each.distinct().join(F.broadcast(known), "term", "left")
+    hashes = F.array_distinct(F.transform(F.array_remove(terms(F.coalesce(text, F.lit(""))), ""), lambda word: F.xxhash64(word)))
     # The lowest bits choose the subset; the run of zeros above them is the deepest nested subset with the term.
-    above = F.shiftright("term", 6).bitwiseAND(F.lit(2**40 - 1)).bitwiseOR(F.lit(2**40))
-    level = F.when(F.col("common"), 0).otherwise(1 + F.bit_count(above.bitwiseAND(-above) - 1))
-    each = each.select(*keys, F.pmod("term", F.lit(SUBSETS)).cast("int").alias("subset"), level.alias("level"), "term")
-    hashed = each.groupBy(*keys, "subset", "level").agg(F.bit_xor(F.xxhash64("term")).alias("hashed"))
-    # Level and hash in one number: its maximum is found without sorting.
-    top = F.shiftleft(F.col("level").cast("long"), 32).bitwiseOR(F.col("hashed").bitwiseAND(F.lit(2**32 - 1)))
-    deepest = hashed.groupBy(*keys, "subset").agg(F.max(top).alias("top"))
-    part = F.concat(F.lpad(F.lower(F.hex("subset")), 2, "0"), F.right(F.lpad(F.lower(F.hex("top")), 16, "0"), F.lit(8)))
-    parts = deepest.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(part.alias("part"), (F.col("top") >= 2**32).alias("banded")))).alias("parts"))
-    banded = F.filter("parts", lambda p: p["banded"])
-    return parts.select(*keys, F.concat_ws(" ", F.when(F.size(banded) > 0, banded).otherwise(F.col("parts"))["part"]).alias("fingerprint"))
+    above = lambda term: F.shiftright(term, 6).bitwiseAND(F.lit(2**40 - 1)).bitwiseOR(F.lit(2**40))
+    level = lambda term: 1 + F.bit_count(above(term).bitwiseAND(-above(term)) - 1)
+    rows = rows.withColumn("_terms", hashes).withColumn("_banded", F.array_except("_terms", common))
+    packed = F.when(F.size("_banded") > 0, F.transform("_banded", lambda t: _packed(t, level(t)))).otherwise(F.transform("_terms", lambda t: _packed(t, F.lit(0))))
+    deepest = F.aggregate(F.sort_array(packed, asc=False), F.array(F.lit(-1).cast("long")), _deepest)
+    part = lambda x: F.lower(F.lpad(F.hex(F.shiftleft(F.shiftright(x, 38), 32).bitwiseOR(x.bitwiseAND(F.lit(2**32 - 1)))), 10, "0"))
+    return rows.withColumn(name, F.concat_ws(" ", F.transform(F.reverse(F.slice(deepest, 2, SUBSETS)), part))).drop("_terms", "_banded")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -79,8 +91,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     bounds = sorted(set(bounds or []))
     spark = docs.sparkSession
     # Stretch n holds ids above bounds[n - 1] up to bounds[n].
-    ranges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<bigint>")
-    stretch = F.size(F.filter(ranges, lambda b: b < F.col("doc_id")))
+    ranges, steps = numbers(bounds), [2**n for n in reversed(range(len(bounds).bit_length()))]
+    further = lambda at, step: F.when(F.get(ranges, at + step - 1) < F.col("doc_id"), at + step).otherwise(at)
+    stretch = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), further) if bounds else F.lit(0)
     dealt = docs.withColumn("stretch", stretch)
     firsts = dealt.groupBy("stretch").agg(F.max(F.struct("doc_id", F.xxhash64("text"))).alias("first")).collect()
     first = {r["stretch"]: tuple(r["first"]) for r in firsts}
@@ -102,19 +115,12 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     and near_next: the likeness to the edited text and to the next document.  Null texts
     count as empty; a text without terms has an empty fingerprint.
     """
-    common = common_terms(docs)
+    common = numbers([r["term"] for r in common_terms(docs.select(F.coalesce("text", F.lit("")).alias("text"))).collect()])
     rows = with_next(docs)
     cut = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.left("text", F.length("text") - cut), F.left("next_text", cut))
-    texts = F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("content")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("content")))
-    rows = rows.withColumn("edited", edited)
-    keys = ["stretch", "place"]
-    versions = rows.select(*keys, F.explode(texts).alias("v")).select(*keys, "v.*")
-    found = fingerprints(versions, [*keys, "version"], "content", common)
-    pick = lambda n: F.coalesce(F.max(F.when(F.col("version") == n, F.col("fingerprint"))), F.lit(""))
-    found = found.groupBy(*keys).agg(pick(0).alias("fingerprint"), pick(1).alias("edited_fingerprint"))
-    facts = rows.select(*keys, "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "extra")
-    joined = facts.join(found, keys, "left").fillna("", ["fingerprint", "edited_fingerprint"])
-    joined = joined.withColumn("next", F.lead("fingerprint").over(Window.partitionBy("stretch").orderBy("place"))).where("not extra")
+    rows = rows.withColumn("edited", F.concat(F.left("text", F.length("text") - cut), F.left("next_text", cut))).drop("next_text")
+    rows = with_fingerprint(with_fingerprint(rows, "text", "fingerprint", common), "edited", "edited_fingerprint", common)
+    facts = rows.select("stretch", "place", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "extra")
+    joined = facts.withColumn("next", F.lead("fingerprint").over(Window.partitionBy("stretch").orderBy("place"))).where("not extra")
     near = likeness(F.col("fingerprint"), F.col("edited_fingerprint")), likeness(F.col("fingerprint"), F.col("next"))
     return joined.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near[0].alias("near_edited"), near[1].alias("near_next"))
