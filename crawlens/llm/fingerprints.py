@@ -3,7 +3,8 @@
 The lexicon holds the terms within a band of inverse document frequency.  It is dealt at
 random into disjoint subsets, and each subset into nested ones that halve at every level.
 Of each subset a text uses the smallest nested one that still holds any of its terms, and
-hashes its distinct terms there.  Small sets of terms survive an edit far more often than
+hashes its distinct terms there.  Terms too common for the band are nested in the same way
+and stand in for a subset in which the text has no others.  Small sets of terms survive an edit far more often than
 the set of all terms, so a changed text keeps many of its hashes.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Random subsets of the lexicon, and the band: terms in at most this share of all texts.
+#: Random subsets of the lexicon, and the band: terms in at most this share of the distinct texts.
 SUBSETS, MOST_COMMON = 64, 0.1
 #: Characters that separate terms.
 SEPARATORS = "\n\t\r\v\f.,;:!?\"'()[]{}<>|*#$%&/\\+=_-"
@@ -26,12 +27,14 @@ def terms(text: Column) -> Column:
 
 
 def common_terms(texts: DataFrame, text: str = "text", most: float = MOST_COMMON) -> DataFrame:
-    """Hashes of the terms below the band: those in more than a share ``most`` of all texts.
+    """Hashes of the terms below the band: those in more than a share ``most`` of the distinct texts.
 
+    Copies count once, so a text that repeats often does not make its own terms common.
     Their number is at most the mean number of distinct terms in a text, divided by ``most``.
     """
-    limit = most * texts.count()
-    each = texts.select(F.explode(F.array_distinct(terms(F.col(text)))).alias("term")).select(F.xxhash64("term").alias("term"))
+    hashed = F.xxhash64(text)
+    limit = most * texts.agg(F.count_distinct(hashed)).first()[0]
+    each = texts.groupBy(hashed).agg(F.first(text).alias(text)).select(F.explode(F.array_distinct(terms(F.col(text)))).alias("term")).select(F.xxhash64("term").alias("term"))
     return each.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("term")
 
 
@@ -41,8 +44,8 @@ def numbers(values: list[int]) -> Column:
 
 
 def _packed(term: Column, level: Column) -> Column:
-    """Subset, level and 32 bits of hash in one number that sorts by them."""
-    subset = F.shiftleft(F.pmod(term, F.lit(SUBSETS)), 38)
+    """Subset, level (7 bits) and 32 bits of hash in one number that sorts by them."""
+    subset = F.shiftleft(F.pmod(term, F.lit(SUBSETS)), 39)
     return subset.bitwiseOR(F.shiftleft(level.cast("long"), 32)).bitwiseOR(F.xxhash64(term).bitwiseAND(F.lit(2**32 - 1)))
 
 
@@ -50,24 +53,25 @@ def _deepest(found: Column, term: Column) -> Column:
     """Add a packed term to those found; terms come by subset, the deepest level first."""
     last = F.element_at(found, -1)
     together = F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(last.bitwiseXOR(term.bitwiseAND(F.lit(2**32 - 1)))))
-    return F.when(F.shiftright(last, 32) == F.shiftright(term, 32), together).when(F.shiftright(last, 38) == F.shiftright(term, 38), found).otherwise(F.concat(found, F.array(term)))
+    return F.when(F.shiftright(last, 32) == F.shiftright(term, 32), together).when(F.shiftright(last, 39) == F.shiftright(term, 39), found).otherwise(F.concat(found, F.array(term)))
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str, common: Column) -> DataFrame:
     """Add the fingerprint of a text column; ``common`` is the array of the common terms' hashes.
 
     A fingerprint lists the subset and hash (10 hex digits) of every subset in which the
-    text has terms.  A text with no term in the band uses its common terms; one without
-    terms has an empty fingerprint.  Each row is worked on where it is.
+    text has terms.  Common terms are hashed only in subsets where the text has none in the
+    band; a text without terms has an empty fingerprint.  Each row is worked on where it is.
     """
     hashes = F.array_distinct(F.transform(F.array_remove(terms(F.coalesce(text, F.lit(""))), ""), lambda word: F.xxhash64(word)))
     # The lowest bits choose the subset; the run of zeros above them is the deepest nested subset with the term.
     above = lambda term: F.shiftright(term, 6).bitwiseAND(F.lit(2**40 - 1)).bitwiseOR(F.lit(2**40))
     level = lambda term: 1 + F.bit_count(above(term).bitwiseAND(-above(term)) - 1)
     rows = rows.withColumn("_terms", hashes).withColumn("_banded", F.array_except("_terms", common))
-    packed = F.when(F.size("_banded") > 0, F.transform("_banded", lambda t: _packed(t, level(t)))).otherwise(F.transform("_terms", lambda t: _packed(t, F.lit(0))))
+    # Levels of terms in the band lie above all levels of common ones.
+    packed = F.concat(F.transform("_banded", lambda t: _packed(t, 64 + level(t))), F.transform(F.array_except("_terms", "_banded"), lambda t: _packed(t, level(t))))
     deepest = F.aggregate(F.sort_array(packed, asc=False), F.array(F.lit(-1).cast("long")), _deepest)
-    part = lambda x: F.lower(F.lpad(F.hex(F.shiftleft(F.shiftright(x, 38), 32).bitwiseOR(x.bitwiseAND(F.lit(2**32 - 1)))), 10, "0"))
+    part = lambda x: F.lower(F.lpad(F.hex(F.shiftleft(F.shiftright(x, 39), 32).bitwiseOR(x.bitwiseAND(F.lit(2**32 - 1)))), 10, "0"))
     return rows.withColumn(name, F.concat_ws(" ", F.transform(F.reverse(F.slice(deepest, 2, SUBSETS)), part))).drop("_terms", "_banded")
 
 

@@ -141,6 +141,18 @@ def test_fingerprints_survive_edits(spark):
     assert min(near) > 0.15 and max(r.near_next for i, r in rows.items() if i != 600) < 0.1
 
 
+@pytest.mark.parametrize("unusual", [False, True])
+def test_fingerprints_within_a_large_group_of_copies(spark, unusual):
+    rng = random.Random(10)
+    words = sentence(rng, 200)
+    copies = {i: f"{words} {sentence(rng, 1)}" if unusual else words for i in range(100, 160)}
+    texts = copies | {i: sentence(rng, 200) for i in range(100)}
+    rows = {r.doc_id: r for r in edit_resistance(spark.createDataFrame([(i, t, "s") for i, t in texts.items()], DOCS)).collect()}
+    # The smallest copy is followed by another text; all others by a copy.
+    assert min(rows[i].near_next for i in copies if i != 100) > 0.9
+    assert rows[100].near_edited > 0.15 and rows[100].near_next < 0.1
+
+
 def test_fingerprints_of_odd_rows(spark):
     rows = edit_resistance(odd_docs(spark)).collect()
     assert len(rows) == 8
