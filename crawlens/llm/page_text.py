@@ -38,6 +38,8 @@ LABELLED = [
     # inside a part marked as the article: headlines, short and long paragraphs
     (1, 7, 0.0, 12, 0.0, 80, 0.0, 1), (1, 80, 0.0, 7, 0.0, 60, 0.02, 1), (1, 60, 0.02, 80, 0.0, 3, 0.0, 1), (1, 3, 0.0, 60, 0.02, 120, 0.0, 1), (1, 120, 0.0, 3, 0.0, 9, 0.4, 1),
     (1, 1, 0.0, 6, 1.0, 14, 0.0, 1), (1, 25, 0.3, 40, 0.0, 31, 0.0, 1), (1, 15, 0.0, 0, 0.0, 0, 0.0, 1), (1, 2, 0.0, 2, 0.0, 2, 0.0, 1), (1, 12, 0.45, 70, 0.0, 50, 0.1, 1),
+    # headlines and closing paragraphs there, next to linked bylines, tags, related links or footers
+    (1, 4, 0.0, 0, 0.0, 3, 1.0, 1), (1, 8, 0.0, 2, 1.0, 4, 0.75, 1), (1, 11, 0.0, 60, 0.0, 5, 1.0, 1), (1, 6, 0.0, 45, 0.1, 2, 1.0, 1), (1, 3, 0.0, 4, 1.0, 3, 1.0, 1), (1, 9, 0.1, 30, 0.0, 8, 0.5, 1),
     # link lists inside the article
     (1, 5, 1.0, 50, 0.0, 4, 1.0, 0), (1, 4, 1.0, 5, 1.0, 6, 1.0, 0), (1, 2, 1.0, 90, 0.0, 8, 0.0, 0), (1, 9, 0.9, 4, 1.0, 0, 0.0, 0),
     # parts beside the article, however long

@@ -302,3 +302,13 @@ def test_page_text_keeps_the_article_only(spark):
     rows = spark.createDataFrame([(1, html), (2, None), (3, "")], "id long, html string").select("id", page_text(F.col("html")).alias("text")).collect()
     got = {r.id: r.text for r in rows}
     assert got == {1: " ".join(article).replace("&amp;", "&"), 2: "", 3: ""}
+
+
+def test_page_text_keeps_short_article_parts_next_to_links(spark):
+    article = ["Reading room opens", "The harbour office opened a new reading room for the public last week, and visitors came early.", "Entry is free."]
+    byline, tags = "<p><a href='/a'>Ann Example</a></p>", "<ul><li><a href='/t/maps'>Maps</a></li><li><a href='/t/harbour'>Harbour</a></li></ul>"
+    footer = "<footer><a href='/c'>Contact</a> <a href='/i'>Imprint</a></footer>"
+    body = f"<h1>{article[0]}</h1>{byline}<p>{article[1]}</p><p>{article[2]}</p>"
+    pages = [f"<body><article>{body}</article>{footer}</body>", f"<body><article>{body}{tags}</article>{footer}</body>", f"<body><main>{body}{footer}</main></body>"]
+    rows = spark.createDataFrame([(page,) for page in pages], "html string").select(page_text(F.col("html")).alias("text")).collect()
+    assert [r.text for r in rows] == [" ".join(article)] * 3
