@@ -1,9 +1,10 @@
 """Licence statements in texts, by a trained paragraph classifier.
 
-Every line is scored by a logistic regression over hashed word pairs and single words.
-It learns from the notices below, in several wordings, and from ordinary lines.  A family
+Lines, and overlapping word windows that run on into the paragraph's next lines, are scored
+by a logistic regression over hashed word pairs and single words.  What names several
+families is read once for each, without the others' names.  The classifier learns from the notices below, in several wordings, and from ordinary lines.  A family
 is reported when its probability passes a limit calibrated on lines that name none of
-the families, and when the line also matches one of the family's notices word by word.
+the families, and when the words also match one of the family's notices word by word.
 A statement that fails this, but still reads like a licence, is ``unknown``.
 """
 
@@ -13,15 +14,15 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Usual notices of each family.
 NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0", "This project is released under the Apache 2.0 license."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "apache": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0", "Licensed under Apache-2.0.", "This project is released under the Apache 2.0 license."],
+    "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT", "Licensed under MIT.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "bsd": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted", "SPDX-License-Identifier: BSD-3-Clause", "Licensed under the BSD 2-Clause license."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "GNU General Public License version 2 or later", "SPDX-License-Identifier: GPL-3.0-or-later", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "GNU General Public License version 2 or later", "SPDX-License-Identifier: GPL-3.0-or-later", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "See the GNU General Public License for more details.", "You should have received a copy of the GNU General Public License along with this program."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0", "Licensed under the Mozilla Public License 2.0."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Text is available under CC BY 4.0."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -30,6 +31,15 @@ NOTICES = {
     "reserved": ["All rights reserved.", "Copyright 2020 Example Ltd. All rights reserved.", "No part of this publication may be reproduced without prior written permission of the publisher."],
     "unknown": ["Licensed under the terms of the agreement between the parties.", "This work is licensed under the Open Gamma Terms, version 4.", "Released under a custom license, see the file for details.", "Use of this text is subject to the license of its owner.", "Licensed under the Example Community License."],
 }
+#: Words that name a family.
+NAMES = {
+    "apache": "^apache", "mit": "^mit$", "bsd": "^bsd|^[234]-clause$", "gpl": "^gnu$|^gpl", "mpl": "^mozilla$|^mpl", "cc-by": r"^cc-by(-[0-9.]+)?$|^attribution$",
+    "cc-by-sa": "^cc-by-sa|^attribution-sharealike$", "cc-by-nc": "^cc-by-nc|^attribution-noncommercial", "cc0": "^cc0", "reserved": "^reserved$",
+}
+#: Every notice has one of these, so a text without any states no licence.
+CUES = r"(?i)licen[sc]|copyright|spdx|reserved|permi|redistribut|public\s+domain|apache|\bmit\b|\bbsd|\bgnu\b|\bgpl|mozilla|\bmpl|\bcc|creative|attribution"
+#: Words in a window and between the starts of two; any notice lies whole in one of them.  Lines that a window may reach.
+WINDOW, STEP, REACH = 48, 20, 8
 NONE = "none"
 FEATURES = 1 << 14
 #: Words of other lines that stand beside a notice in the training lines, and ordinary lines to learn from and to calibrate on.
@@ -39,7 +49,7 @@ LEAST_MATCH = 0.6
 
 def line_words(line: Column) -> Column:
     """Lower-case words and numbers; dots and hyphens join, as in 4.0 and by-nc."""
-    return F.filter(F.split(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)", " "), " +"), lambda w: w != "")
+    return F.filter(F.split(F.regexp_replace(F.regexp_replace(F.lower(line), r"\bcc\s+by\b", "cc-by"), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)", " "), " +"), lambda w: w != "")
 
 
 def _terms(words: Column) -> Column:
@@ -73,27 +83,71 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, list[str], float]:
     return model, families, max(0.5, reached or 0.0)
 
 
+def passages(docs: DataFrame) -> DataFrame:
+    """What is read of each text that may state a licence: doc_id, line, wrapped and words.
+
+    Each line is read alone, and in windows that start in it and run on to the paragraph's
+    end.  Of a window only words that notices use are kept, so the text around doesn't count.
+    """
+    split = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.split("text", "\n").alias("all"))
+    around = F.transform("all", lambda line, i: F.struct(line.alias("own"), F.get(F.split(F.array_join(F.slice("all", i + 1, F.lit(REACH)), "\n"), r"\n\s*\n"), F.lit(0)).alias("on")))
+    each = split.select("doc_id", F.posexplode(around).alias("line", "at")).select("doc_id", "line", line_words(F.col("at.own")).alias("own"), line_words(F.col("at.on")).alias("on")).where(F.size("own") > 0)
+    known = docs.sparkSession.createDataFrame([(n,) for ns in NOTICES.values() for n in ns], "notice string").select(F.explode(line_words(F.col("notice")))).distinct()
+    known = F.split(F.lit(" ".join(sorted(r[0] for r in known.collect()))), " ")
+    windows = F.transform(F.sequence(F.lit(1), F.size("own"), F.lit(STEP)), lambda at: F.struct(F.lit(True).alias("wrapped"), F.filter(F.slice("on", at, F.lit(WINDOW)), lambda w: F.array_contains(known, w)).alias("words")))
+    alone = F.array(F.struct(F.lit(False).alias("wrapped"), F.col("own").alias("words")))
+    return each.select("doc_id", "line", F.explode(F.concat(alone, windows)).alias("read")).select("doc_id", "line", "read.*").where(F.size("words") > 0)
+
+
+def readings(read: DataFrame) -> DataFrame:
+    """Add ``asked`` and terms: one row for each family named if there are several, else one with a null."""
+    each = []
+    for family, name in NAMES.items():
+        others = "|".join(n for f, n in NAMES.items() if f != family)
+        without = F.filter("words", lambda w: ~w.rlike(others))
+        each.append(F.when(F.exists("words", lambda w: w.rlike(name)), F.struct(F.lit(family).alias("asked"), without.alias("words"))))
+    read = read.withColumn("named", F.array_compact(F.array(*each)))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("asked"), F.col("words")))
+    asked = read.select("doc_id", "line", "wrapped", F.explode(F.when(F.size("named") > 1, F.col("named")).otherwise(whole)).alias("one"))
+    return asked.select("doc_id", "line", "wrapped", "one.*").withColumn("terms", _terms(F.col("words")))
+
+
 def licence_statements(docs: DataFrame) -> DataFrame:
-    """Licence statements of every document: one row per statement (doc_id, line, family, probability, match)."""
-    every = lines(docs)
+    """Licence statements of every document: one row per statement and family (doc_id, line, family, probability, match)."""
     sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY)
     plain = lines(sample).where(~F.exists("words", lambda w: w.rlike("licen[sc]|copyright|spdx|reserved|permi"))).select("terms").limit(ORDINARY)
     model, families, limit = train(plain)
-    chance = vector_to_array("probability")
-    scored = model.transform(every).select("doc_id", "line", "words", chance.alias("chance")).where(F.get("chance", F.lit(0)) < 0.5)
+    scored = model.transform(readings(passages(docs))).withColumn("chance", vector_to_array("probability")).drop("probability").where(F.get("chance", F.lit(0)) < 0.5)
     top = F.array_max(F.slice("chance", 2, len(families) - 1))
     named = scored.withColumn("probability", top).withColumn("family", F.get(F.array(*map(F.lit, families)), (F.array_position("chance", F.col("probability")) - 1).cast("int")))
     notices = docs.sparkSession.createDataFrame([(f, n) for f, ns in NOTICES.items() for n in ns], "family string, notice string")
     notices = notices.groupBy("family").agg(F.collect_list(F.array_distinct(line_words(F.col("notice")))).alias("notices"))
     compared = named.join(F.broadcast(notices), "family")
     compared = compared.withColumn("match", F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect("words", n)) / F.size(n))))
-    sure = (F.col("match") >= LEAST_MATCH) & (F.col("probability") >= limit)
-    speaks = F.exists("words", lambda w: w.rlike("^licen[sc]|^copyright|^spdx"))
-    return compared.where(sure | speaks).select("doc_id", "line", F.when(sure, F.col("family")).otherwise("unknown").alias("family"), "probability", "match")
+    sure = (F.col("match") >= LEAST_MATCH) & (F.col("probability") >= limit) & (F.col("asked").isNull() | (F.col("asked") == F.col("family"))) & ~(F.col("wrapped") & (F.col("family") == "unknown"))
+    speaks = ~F.col("wrapped") & F.exists("words", lambda w: w.rlike("^licen[sc]|^copyright|^spdx"))
+    found = compared.where(sure | speaks).select("doc_id", "line", "wrapped", F.when(sure, F.col("family")).otherwise("unknown").alias("family"), "probability", "match")
+    return _once(found)
+
+
+def _once(found: DataFrame) -> DataFrame:
+    """Each statement once: windows count where no line alone states the family, at the best start of those that overlap.
+
+    A line that is only known to speak of a licence belongs to the statement whose window reaches it.
+    """
+    found = found.groupBy("doc_id", "line", "wrapped", "family").agg(F.max("probability").alias("probability"), F.max("match").alias("match"))
+    of_family, of_doc = Window.partitionBy("doc_id", "family").orderBy("line"), Window.partitionBy("doc_id").orderBy("line")
+    alone = F.max(~F.col("wrapped")).over(of_family.rangeBetween(0, REACH - 1))
+    found = found.withColumn("alone", alone).where(~F.col("wrapped") | ~F.col("alone"))
+    best = F.max(F.when(F.col("wrapped"), F.struct("match", "line"))).over(of_family.rangeBetween(1 - REACH, REACH - 1))
+    found = found.withColumn("best", best).where(~F.col("wrapped") | (F.col("best.line") == F.col("line")))
+    known = F.col("family") != "unknown"
+    part = F.max(known & F.col("wrapped")).over(of_doc.rangeBetween(1 - REACH, 0)) | F.max(known).over(of_doc.rangeBetween(0, 0))
+    return found.withColumn("part", part).where(known | ~F.col("part")).select("doc_id", "line", "family", "probability", "match")
 
 
 def licences(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, families (sorted, distinct), n_statements and the statements' lines."""
-    found = licence_statements(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("family")).alias("families"), F.count(F.lit(1)).alias("n_statements"), F.array_sort(F.collect_list("line")).alias("lines"))
+    found = licence_statements(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("family")).alias("families"), F.count_distinct("line").alias("n_statements"), F.array_sort(F.collect_set("line")).alias("lines"))
     joined = docs.select("doc_id").join(found, "doc_id", "left")
     return joined.select("doc_id", F.coalesce("families", F.array().cast("array<string>")).alias("families"), F.coalesce("n_statements", F.lit(0)).alias("n_statements"), F.coalesce("lines", F.array().cast("array<int>")).alias("lines"))

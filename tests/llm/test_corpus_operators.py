@@ -293,6 +293,18 @@ def test_licence_families_and_unknown_ones(spark):
     assert all(r.families == [] and r.n_statements == 0 for i, r in got.items() if i >= 10)
 
 
+def test_wrapped_notices_and_lines_that_name_two_licences(spark):
+    rng = random.Random(11)
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    notices = {1: (gpl, ["gpl"]), 2: ("Licensed under MIT or Apache-2.0.", ["apache", "mit"]), 3: (f"{sentence(rng, 70)} Released under the MIT License. {sentence(rng, 70)}", ["mit"])}
+    notices[4] = ("Released under the MIT License.\nThis work is licensed under the Blue Harbour Accord.", ["mit", "unknown"])
+    rows = [(i, f"{sentence(rng, 9)}\n\n{n}\n\n{sentence(rng, 9)}", "s") for i, (n, _) in notices.items()]
+    rows += [(i, "\n".join(sentence(rng, 8) for _ in range(5)), "s") for i in range(10, 60)]
+    got = {r.doc_id: r for r in licences(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {i: got[i].families for i in notices} == {i: f for i, (_, f) in notices.items()}
+    assert [got[i].n_statements for i in notices] == [1, 1, 1, 2]
+
+
 # Page text
 
 
