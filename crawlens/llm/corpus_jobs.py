@@ -7,6 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlens.llm.alignment import alignment
+from crawlens.llm.bpe import bpe_ids, bpe_text
+from crawlens.llm.clustering import clusters
+from crawlens.llm.clustering import whole_vectors as whole_vectors_of_width
 from crawlens.llm.examples import id_remainder, labelled_texts
 from crawlens.llm.fingerprints import edit_resistance
 from crawlens.llm.licences import licences
@@ -32,9 +36,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The vocabulary that sequences are packed for, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; by default the one that sequences are packed for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
@@ -108,3 +112,22 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents repeated to tempered source weights: doc_id, source, mix_pass, mix_order."""
     return mix(read(spark, tables_dir, "documents")).select("doc_id", "source", "mix_pass", "mix_order")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with checksums of its ids and of the text they decode to."""
+    path = tokenizer_path()
+    coded = read(spark, tables_dir, "documents").select("doc_id", bpe_ids(F.col("text"), path).alias("ids"))
+    listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2(bpe_text(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document."""
+    return alignment(read(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40: vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256."""
+    vectors = whole_vectors_of_width(read(spark, tables_dir, "embeddings"), "vec_id", "embedding", width=64)
+    return clusters(vectors, k=40, rounds=5, seed="2", width=64).withColumnRenamed("key", "vec_id")

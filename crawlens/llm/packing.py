@@ -8,7 +8,6 @@ the least room that still takes it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,52 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlens.llm.bpe import encoder
 from crawlens.session import checkpointed
 
-END = np.uint32(1).tobytes()
+#: The id that ends each document.
+END = 1
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-#: Chunks whose ids a worker remembers, and documents whose new chunks are tokenised together.
-REMEMBERED, TOGETHER = 700_000, 200
-
-
-class ChunkTokenizer:
-    """Token ids (little-endian unsigned 32 bits) of texts, remembering the ids of each chunk between spaces.
-
-    For tokenizers that drop white space and never join words across it, so a text's ids
-    are those of its chunks one after another.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def learn(self, chunks: set[str]) -> None:
-        """Tokenise new chunks in one call and cut the ids apart at the chunks' first characters.
-
-        A single sign after a letter or digit is a token of its own, so ``word,`` needs only ``word``.
-        """
-        ending = {c: c[-1] for c in chunks if len(c) > 1 and c[-2].isalnum() and c[-1] in ".,;:!?"}
-        new = list(({c[:-1] for c in ending} | set(ending.values()) | (chunks - ending.keys())) - self.known.keys())
-        starts = np.cumsum([0] + [len(c) + 1 for c in new])
-        encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted([a for a, _ in encoded.offsets], starts)).tolist()
-        self.known.update((c, ids[a:b]) for c, a, b in zip(new, cuts, cuts[1:]))
-        self.known.update((c, self.known[c[:-1]] + self.known[sign]) for c, sign in ending.items())
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), TOGETHER):
-            chunks = [text.replace("\n", " ").split(" ") for text in texts[at : at + TOGETHER]]
-            if len(self.known) > REMEMBERED:
-                self.known = {"": b""}
-            if new := set().union(*chunks) - self.known.keys():
-                self.learn(new)
-            for words in chunks:
-                yield b"".join(map(self.known.__getitem__, words))
+#: Documents whose pieces are sent on together.
+TOGETHER = 1000
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
@@ -72,16 +33,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096)
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = ChunkTokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 part = batch.iloc[at : at + TOGETHER]
+                ids, counts = encoder(tokenizer_path).encode(t or "" for t in part["text"])
+                ends = np.cumsum(counts)
+                ids, ends = np.insert(ids, ends, END).astype("<u4").tobytes(), (4 * (ends + np.arange(1, len(ends) + 1))).tolist()
                 rows = []
-                for doc_id, ids in zip(part["doc_id"].array, tokenizer.encode([t or "" for t in part["text"]])):
-                    ids += END
-                    for n, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        cut = ids[start : start + 4 * capacity]
-                        rows.append((doc_id, n, start // 4, len(cut) // 4, cut))
+                for doc_id, first, end in zip(part["doc_id"].array, [0, *ends], ends):
+                    for n, start in enumerate(range(first, end, 4 * capacity)):
+                        cut = ids[start : min(end, start + 4 * capacity)]
+                        rows.append((doc_id, n, (start - first) // 4, len(cut) // 4, cut))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": part["doc_id"].dtype})
 
     return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)

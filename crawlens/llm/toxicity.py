@@ -148,7 +148,7 @@ def fit_toxicity(examples: DataFrame, exceptions: tuple[str, ...] = ()) -> Toxic
     different contexts it has there.  Of nested beginnings the longest that keeps the
     texts of the shorter one is kept.  A longer beginning of an entry that marks clean
     texts becomes an exception; callers may add exception phrases.  Without examples of
-    both labels the lexicon is empty and every text scores the share of toxic examples,
+    both labels, or without a beginning that stands out, the lexicon is empty and every text scores the share of toxic examples,
     or 0.5 without examples.
     """
     totals = {r["label"]: r["n"] for r in examples.groupBy((F.col("label") == 1).cast("int").alias("label")).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -163,6 +163,8 @@ def fit_toxicity(examples: DataFrame, exceptions: tuple[str, ...] = ()) -> Toxic
     uneven = tried.where((F.col("toxic") > 2 * share * (F.col("toxic") + F.col("clean"))) | (F.col("toxic") < 0.5 * share * (F.col("toxic") + F.col("clean")))).toPandas()
     standing_out = lambda x: x[_surprise(x["toxic"].to_numpy("float64"), (x["toxic"] + x["clean"]).to_numpy("float64"), share) >= limit]
     marked = standing_out(uneven)
+    if marked.empty:  # no beginning tells toxic texts from clean ones
+        return model
     marked = standing_out(_count_contexts(examples, list(marked["entry"])))[["entry"]].merge(marked, on="entry")
     rate = marked["toxic"] / (marked["toxic"] + marked["clean"])
     bad = marked[rate > max(0.5, 2 * share)]

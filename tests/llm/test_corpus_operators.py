@@ -324,3 +324,12 @@ def test_page_text_keeps_short_article_parts_next_to_links(spark):
     pages = [f"<body><article>{body}</article>{footer}</body>", f"<body><article>{body}{tags}</article>{footer}</body>", f"<body><main>{body}{footer}</main></body>"]
     rows = spark.createDataFrame([(page,) for page in pages], "html string").select(page_text(F.col("html")).alias("text")).collect()
     assert [r.text for r in rows] == [" ".join(article)] * 3
+
+
+def test_labels_that_no_word_explains_leave_an_empty_lexicon(spark):
+    rng = random.Random(11)
+    rows = [(sentence(rng, 8), i % 4 == 0) for i in range(60)]
+    model = fit_toxicity(spark.createDataFrame([(t, int(x)) for t, x in rows], "text string, label int"))
+    assert not model.weights
+    scores = spark.createDataFrame([("any text",), (None,)], "text string").select(toxicity_score(F.col("text"), model)).collect()
+    assert all(abs(s[0] - 0.25) < 0.02 for s in scores)
