@@ -16,8 +16,9 @@ schema:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -27,6 +28,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     StringIndexerModel,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -133,6 +135,26 @@ def batch_model(model_factory: Callable[[], Callable], batch_size: int = 16) ->
     return predict_batch_udf(make_predict, return_type=StringType(), batch_size=batch_size)
 
 
+def annotated_sentences(sentences: DataFrame, model_factory: Callable[[], Callable], batch_size: int = 16) -> DataFrame:
+    """One row per sentence from a caller's model that labels whole texts at once.
+
+    ``sentences`` holds any keys and an array of strings, ``sentences``.  ``model_factory()``
+    returns ``predict(list of arrays) -> list of (labels, scores)``, each as long as its
+    array; it is called once per Python worker.  The arrays are put side by side and
+    exploded: keys, sentence_no (from 1), sentence, label, score."""
+    @F.pandas_udf("struct<labels: array<string>, scores: array<double>>")
+    def annotate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        predict = model_factory()
+        for batch in batches:
+            parts = [predict([list(x) for x in batch.iloc[at : at + batch_size]]) for at in range(0, len(batch), batch_size)]
+            yield pd.DataFrame([(list(labels), list(scores)) for part in parts for labels, scores in part], columns=["labels", "scores"])
+
+    keys = [c for c in sentences.columns if c != "sentences"]
+    found = sentences.where(F.size("sentences") > 0).withColumn("found", annotate("sentences"))
+    rows = found.select(*keys, F.posexplode(F.arrays_zip("sentences", F.col("found.labels").alias("labels"), F.col("found.scores").alias("scores"))).alias("at", "one"))
+    return rows.select(*keys, (F.col("at") + 1).alias("sentence_no"), F.col("one.sentences").alias("sentence"), F.col("one.labels").alias("label"), F.col("one.scores").alias("score"))
+
+
 # ---------------------------------------------------------------- classifier
 
 def emotion_pipeline(buckets: int = 1 << 13, reg: float = 0.004) -> Pipeline:
@@ -154,10 +176,30 @@ def fit_emotion_classifier(examples: DataFrame) -> PipelineModel:
     return PipelineModel(stages=model.stages + [IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
 
 
-def classify(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds ``predicted`` (an emotion name) to every row; the label column is not needed."""
+def classify(model: PipelineModel | None, df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Adds ``predicted`` (an emotion name) to every row, null without a model; the label column is not needed."""
+    if model is None:
+        return df.withColumn("predicted", F.lit(None).cast("string"))
     stages = [s for s in model.stages if not isinstance(s, StringIndexerModel)]
     scoring = PipelineModel(stages=stages)
     texts = df.withColumnRenamed(text_col, "text") if text_col != "text" else df
     out = scoring.transform(texts.withColumn("text", F.coalesce("text", F.lit(""))))
     return out.drop("tokens", "features", "rawPrediction", "probability", "prediction")
+
+
+def sentence_emotions(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
+    """Every sentence of each text with its emotion and a score for each: crawl, url,
+    sentence_no (from 1), sentence, emotion, scores.
+
+    A sentence ends after ``.``, ``!`` or ``?`` before white space and at line breaks; parts
+    without a letter are left out.  Without a model there are no scores and no emotion."""
+    parts = F.split(F.translate("text", "/", " "), r"(?<=[.!?])(?=[ \t])|[\r\n]+")
+    sentences = F.filter(F.transform(parts, lambda s: F.regexp_replace(s, r"^[ \t]+|[ \t]+$", "")), lambda s: s.rlike(r"\p{L}"))
+    rows = texts.select("crawl", "url", F.posexplode(sentences).alias("at", "text")).withColumn("sentence_no", F.col("at") + 1)
+    if model is None:
+        scored = rows.withColumns({"predicted": F.lit(None).cast("string"), "scores": F.lit(None).cast("map<string,double>")})
+    else:
+        labels = F.array(*map(F.lit, model.stages[-1].getLabels()))
+        scoring = PipelineModel(stages=[s for s in model.stages if not isinstance(s, StringIndexerModel)])
+        scored = scoring.transform(rows).withColumn("scores", F.map_from_arrays(labels, vector_to_array("probability")))
+    return scored.select("crawl", "url", "sentence_no", F.col("text").alias("sentence"), F.col("predicted").alias("emotion"), "scores")

@@ -8,11 +8,14 @@ join's runtime Bloom filter drops records of unwanted pages before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlens import schemas
-from crawlens.functions.text import crawl_of_path, is_truncated, is_valid_utf8, sibling_path
+from crawlens.functions.text import crawl_of_path, is_truncated, is_valid_utf8, sibling_path, term_frequency
+from crawlens.session import stored
 
 
 # ---------------------------------------------------------------- text (WET) records
@@ -21,11 +24,9 @@ def wet_status(records: DataFrame) -> DataFrame:
     """Adds ``status`` to every text record: the first of no_uri, truncated, bad_utf8,
     duplicate (an earlier conversion record of the same URL in the same file), ok.
 
-    Only keys are grouped to find the URLs with several records, which are few; no
-    payload is sorted or gathered by URL."""
+    No payload is shuffled: see ``repeated_pages``."""
     conversion = F.col("warc_type") == "conversion"
-    keyed = records.where(conversion & F.col("target_uri").isNotNull()).groupBy("file", "target_uri")
-    repeated = keyed.agg(F.min("record_no").alias("first_no"), F.max("record_no").alias("last_no")).where("first_no < last_no").drop("last_no")
+    repeated = repeated_pages(records.where(conversion & F.col("target_uri").isNotNull()))
     status = (
         F.when(~conversion | F.col("target_uri").isNull(), F.lit("no_uri"))
         .when(is_truncated(F.col("payload"), F.col("content_length")), F.lit("truncated"))
@@ -36,6 +37,15 @@ def wet_status(records: DataFrame) -> DataFrame:
     return records.join(repeated, ["file", "target_uri"], "left").select(*records.columns, status.alias("status"))
 
 
+def repeated_pages(records: DataFrame) -> DataFrame:
+    """(file, target_uri, first_no) of the pages that have several of these records.
+
+    Only keys are grouped.  The pages found are few and stored first, so that Spark knows
+    their size and sends them to the records, instead of shuffling every payload."""
+    keyed = records.groupBy("file", "target_uri").agg(F.min("record_no").alias("first_no"), F.max("record_no").alias("last_no"))
+    return stored(keyed.where("first_no < last_no").drop("last_no"), "repeated-pages")
+
+
 def page_inputs(topic_pages: DataFrame) -> DataFrame:
     """One row per (crawl, url) with its smallest page archive file and the sibling paths."""
     pages = topic_pages.groupBy("crawl", "url").agg(F.min("warc_filename").alias("warc_filename"))
@@ -66,6 +76,20 @@ def fetch_text(pages: DataFrame, wet: DataFrame) -> DataFrame:
     return first.where(usable).select("crawl", "url", F.col("r.payload").cast("string").alias("text"))
 
 
+def score_pages(pages: DataFrame, wet: DataFrame, terms: Iterable[str]) -> DataFrame:
+    """(crawl, url, word_frequency) of each page with usable text, as ``fetch_text`` finds it.
+
+    Texts are scored where they are read, so only numbers are shuffled."""
+    text = F.col("payload").cast("string")
+    usable = ~is_truncated(F.col("payload"), F.col("content_length")) & is_valid_utf8(F.col("payload"))
+    scored = wet.where((F.col("warc_type") == "conversion") & F.col("target_uri").isNotNull()).select(
+        "file", "target_uri", "record_no", F.when(usable, term_frequency(text, terms)).alias("word_frequency")
+    )
+    joined = pages.select("crawl", "url", "wet_file").join(scored, (F.col("wet_file") == F.col("file")) & (F.col("url") == F.col("target_uri")))
+    first = joined.groupBy("wet_file", "url", "crawl").agg(F.min_by("word_frequency", "record_no").alias("word_frequency"))
+    return first.where(F.col("word_frequency").isNotNull()).select("crawl", "url", "word_frequency")
+
+
 def unfetched_pages(pages: DataFrame, wet: DataFrame) -> DataFrame:
     """Pages without usable text and why: file_missing, record_missing or unreadable.
 
@@ -154,11 +178,10 @@ def response_records(records: DataFrame) -> DataFrame:
 
 
 def first_responses(records: DataFrame) -> DataFrame:
-    """Per (file, target_uri), the response record with the smallest record_no."""
-    resp = response_records(records).select("file", "target_uri", "record_no", "payload")
-    return resp.groupBy("file", "target_uri").agg(
-        F.min_by(F.struct("record_no", "payload"), F.col("record_no")).alias("r")
-    ).select("file", "target_uri", F.col("r.record_no").alias("record_no"), F.col("r.payload").alias("payload"))
+    """Per (file, target_uri), the response record with the smallest record_no; no payload is shuffled."""
+    responses = response_records(records).select("file", "target_uri", "record_no", "payload")
+    joined = responses.join(repeated_pages(responses), ["file", "target_uri"], "left")
+    return joined.where(F.col("first_no").isNull() | (F.col("record_no") == F.col("first_no"))).select(responses.columns)
 
 
 def fetch_metadata(pages: DataFrame, wat: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crawlens.config import NEGATIVE_EMOTIONS
 from crawlens.operators import emotion, keywords, records, selection
 from crawlens.session import results_root
-from crawlens.sources.storage import exists
+from crawlens.sources.storage import exists, new_run
 from crawlens.sources.tables import index_scan, read_emotion_examples, read_emotion_lexicon, read_wet_records
 
 
@@ -81,17 +81,22 @@ def _held_out() -> Column:
     return F.col("example_id") % 5 == 0
 
 
-def trained_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> PipelineModel:
+def trained_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> PipelineModel | None:
     """The classifier fitted on the labelled examples whose id is not a multiple of 5.
 
     It is stored under a checksum of those examples, so it is fitted again whenever they
-    change and reused while they don't."""
-    examples = read_emotion_examples(spark, tables_dir).where(~_held_out()).select("text", "emotion")
+    change and reused while they don't.  None without a labelled example."""
+    examples = read_emotion_examples(spark, tables_dir).where(~_held_out()).select("text", "emotion").dropna()
     n, checksum = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("text", "emotion") % 2**40), F.lit(0))).first()
-    path = f"{out_root or results_root(spark, tables_dir)}/emotion_classifier/{n}-{checksum}"
-    if not exists(spark, f"{path}/stages"):
-        emotion.fit_emotion_classifier(examples).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    if not n:
+        return None
+    root = f"{out_root or results_root(spark, tables_dir)}/emotion_classifier"
+    log = f"{root}/{n}-{checksum}"  # names the folder of a model once it is saved whole
+    if not exists(spark, f"{log}/_SUCCESS"):
+        path = new_run(root)
+        emotion.fit_emotion_classifier(examples).save(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(log)
+    return PipelineModel.load(spark.read.parquet(log).first()["path"])
 
 
 def train_emotion_classifier(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -132,12 +137,12 @@ def emotion_report(spark: SparkSession, tables_dir: str, out_root: str | None =
     """The whole emotion study: summaries, labels, the six-way tally per crawl (stored as
     ``emotion_tally``) and the negative pages (stored as ``negative_pages``).  Returns the
     labelled pages with a ``negative`` flag."""
-    root = out_root or results_root(spark, tables_dir)
+    root = new_run(f"{out_root or results_root(spark, tables_dir)}/emotion_report")
     labelled = classify_emotion_model(spark, tables_dir, out_root).withColumn(
         "negative", F.col("emotion").isin(list(NEGATIVE_EMOTIONS))
     )
-    labelled.write.mode("overwrite").parquet(f"{root}/emotion_pages")
-    stored = spark.read.parquet(f"{root}/emotion_pages")
-    emotion.emotion_counts(stored).write.mode("overwrite").parquet(f"{root}/emotion_tally")
-    emotion.negative_pages(stored).write.mode("overwrite").parquet(f"{root}/negative_pages")
+    labelled.write.parquet(f"{root}/emotion_pages")
+    stored = spark.read.schema(labelled.schema).parquet(f"{root}/emotion_pages")
+    emotion.emotion_counts(stored).write.parquet(f"{root}/emotion_tally")
+    emotion.negative_pages(stored).write.parquet(f"{root}/negative_pages")
     return stored

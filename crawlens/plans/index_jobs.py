@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlens.config import EXPLORE_URL_TERMS
 from crawlens.functions.text import crawl_id, sibling_path
-from crawlens.operators import selection, volume
+from crawlens.operators import history, selection, volume
 from crawlens.sources.tables import index_scan as scan
 from crawlens.sources.tables import read_crawls, read_url_index, study_crawl_ids
 
@@ -278,3 +278,41 @@ def approx_distinct_urls_per_crawl(spark: SparkSession, tables_dir: str) -> Data
 def approx_top_hosts(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
     """Hosts holding a large share of a crawl's captures."""
     return volume.heavy_hosts(scan(spark, tables_dir).select("crawl", "url_host_name"), share)
+
+
+def topic_page_lifetimes(spark: SparkSession, tables_dir: str, **selection_args) -> DataFrame:
+    """When each topic page was first and last online, and whether it has moved or vanished."""
+    captures = read_url_index(spark, tables_dir).where(F.col("subset") != "robotstxt")
+    return history.page_lifetimes(captures.where(selection.topic_condition(**selection_args)))
+
+
+TOPIC_PAGE_LIFETIMES_SQL = """
+WITH c AS (
+  SELECT url, crawl, fetch_time AS t, fetch_status AS s FROM url_index
+  WHERE subset <> 'robotstxt' AND url_host_tld = 'uk' AND contains(lower(url), 'covid') AND contains(lower(url), '/news/')),
+g AS (SELECT url, min(t) AS first_online, max(t) AS last_online, count(DISTINCT crawl) AS n_crawls FROM c WHERE s < 300 GROUP BY url),
+l AS (SELECT url, arg_max(s, (t, s)) AS s FROM c GROUP BY url),
+b AS (SELECT c.url, min(t) AS lost_at FROM c JOIN g USING (url) WHERE c.s >= 300 AND t >= last_online GROUP BY c.url)
+SELECT url, first_online, last_online, n_crawls,
+  CASE WHEN s < 300 THEN 'online' WHEN s < 400 THEN 'moved' ELSE 'gone' END AS fate, CASE WHEN s >= 300 THEN lost_at END AS lost_at
+FROM g JOIN l USING (url) LEFT JOIN b USING (url)
+"""
+
+
+def crawl_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every two crawls captured the same pages, and the same topic pages."""
+    pages = scan(spark, tables_dir).select("crawl", "url", F.coalesce(selection.topic_condition(), F.lit(False)).alias("topic"))
+    return history.crawl_overlap(pages, study_crawl_ids(spark, tables_dir))
+
+
+CRAWL_OVERLAP_SQL = """
+WITH p AS (
+  SELECT substr(crawl, 9) AS crawl, url, bool_or(coalesce(url_host_tld = 'uk' AND contains(lower(url), 'covid') AND contains(lower(url), '/news/'), false)) AS topic
+  FROM url_index WHERE subset = 'warc' AND crawl IN (SELECT crawl FROM crawls) GROUP BY ALL),
+ids AS (SELECT substr(crawl, 9) AS crawl FROM crawls),
+n AS (SELECT ids.crawl, count(url) AS n, count(url) FILTER (WHERE topic) AS t FROM ids LEFT JOIN p USING (crawl) GROUP BY ALL),
+s AS (SELECT a.crawl AS crawl_a, b.crawl AS crawl_b, count(*) AS n, count(*) FILTER (WHERE a.topic) AS t FROM p a JOIN p b ON a.url = b.url AND a.crawl < b.crawl GROUP BY ALL)
+SELECT a.crawl AS crawl_a, b.crawl AS crawl_b, coalesce(s.n, 0) AS shared, coalesce(s.n, 0) / nullif(a.n + b.n - coalesce(s.n, 0), 0) AS similarity,
+  coalesce(s.t, 0) AS topic_shared, coalesce(s.t, 0) / nullif(a.t + b.t - coalesce(s.t, 0), 0) AS topic_similarity
+FROM n a JOIN n b ON a.crawl < b.crawl LEFT JOIN s ON s.crawl_a = a.crawl AND s.crawl_b = b.crawl
+"""

@@ -15,7 +15,7 @@ from crawlens.functions.text import term_frequency
 from crawlens.operators import keywords as kw
 from crawlens.plans.text_jobs import crawl_ids_list, fetch_text, frequency_table, parameters_of
 from crawlens.session import checkpointed, results_root
-from crawlens.sources.storage import CrawlTable, export_rows
+from crawlens.sources.storage import CrawlTable, export_rows, new_run
 
 
 def keyword_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> CrawlTable:
@@ -79,9 +79,10 @@ def export_top_keywords(spark: SparkSession, tables_dir: str, out_root: str | No
     per crawl); returns the JSON files read back."""
     root = out_root or results_root(spark, tables_dir)
     top = top_keywords(spark, tables_dir)
-    export_rows(top, f"{root}/export/top_keywords_json", "json")
-    export_rows(top, f"{root}/export/top_keywords_csv", "csv")
-    back = spark.read.schema(EXPORT_SCHEMA).json(f"{root}/export/top_keywords_json")
+    run = new_run(f"{root}/export")
+    export_rows(top, f"{run}/top_keywords_json", "json")
+    export_rows(top, f"{run}/top_keywords_csv", "csv")
+    back = spark.read.schema(EXPORT_SCHEMA).json(f"{run}/top_keywords_json")
     return back.select("crawl", "name", "value", "url")
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlens import schemas
-from crawlens.operators import graph, links, ranking, records, selection
+from crawlens.operators import graph, history, links, ranking, records, selection
+from crawlens.operators.centrality import harmonic_centrality
 from crawlens.plans.index_jobs import topic_pages
 from crawlens.plans.text_jobs import crawl_ids_list, page_term_frequency
 from crawlens.session import checkpointed, results_root
 from crawlens.sources.storage import CrawlTable
-from crawlens.sources.tables import read_wat_records
+from crawlens.sources.tables import read_url_index, read_wat_records
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +68,16 @@ def page_inlink_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.inlink_counts(extracted_links(spark, tables_dir))
 
 
+def host_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonic centrality of every host of each crawl's host graph."""
+    return harmonic_centrality(host_link_counts(spark, tables_dir))
+
+
+def dead_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links on fetched pages whose target has since vanished, and since when."""
+    return history.dead_links(extracted_links(spark, tables_dir), read_url_index(spark, tables_dir).select("url", "fetch_time", "fetch_status"))
+
+
 def host_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.host_link_counts(extracted_links(spark, tables_dir))
 
@@ -94,6 +105,23 @@ def distinct_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.distinct_ranks(graph.pagerank(edges, links.graph_vertices(edges)))
 
 
+def page_graph(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph between pages whose metadata is given (crawl, url, payload).
+
+    Vertices (crawl, id) are the pages, edges (crawl, src, dst) their distinct links to
+    pages of the same crawl, self-links included."""
+    vertices = meta.select("crawl", F.col("url").alias("id")).distinct()
+    page_links = checkpointed(
+        links.links_of_responses(
+            meta.select(F.col("payload"), F.concat(F.lit("crawl-data/CC-MAIN-"), F.col("crawl"), F.lit("/")).alias("file"))
+        )
+    )
+    edges = links.prune_links(page_links, "all").join(
+        vertices.select("crawl", F.col("id").alias("dst")), ["crawl", "dst"], "left_semi"
+    ).join(vertices.select("crawl", F.col("id").alias("src")), ["crawl", "src"], "left_semi")
+    return vertices, edges.select("crawl", "src", "dst")
+
+
 def topic_pagerank(
     spark: SparkSession,
     tables_dir: str,
@@ -114,16 +142,7 @@ def topic_pagerank(
     sampled = selection.sample_pages(topic_pages(spark, tables_dir, ids, **selection_args), fraction, seed)
     # Links, vertices and both stores read the metadata, so it is fetched once.
     meta = checkpointed(records.fetch_metadata(records.page_inputs(sampled), read_wat_records(spark, tables_dir)))
-    vertices = meta.select("crawl", F.col("url").alias("id")).distinct()
-    page_links = checkpointed(
-        links.links_of_responses(
-            meta.select(F.col("payload"), F.concat(F.lit("crawl-data/CC-MAIN-"), F.col("crawl"), F.lit("/")).alias("file"))
-        )
-    )
-    edges = links.prune_links(page_links, "all").join(
-        vertices.select("crawl", F.col("id").alias("dst")), ["crawl", "dst"], "left_semi"
-    ).join(vertices.select("crawl", F.col("id").alias("src")), ["crawl", "src"], "left_semi")
-    edges = edges.select("crawl", "src", "dst")
+    vertices, edges = page_graph(meta)
     # The graph of the topic pages has a folder of its own, beside that of all pages.
     root = out_root or f"{results_root(spark, tables_dir)}/topic"
     CrawlTable(spark, root, "pagerank/edges", schemas.RANK_EDGES).replace(links.edge_weights(edges), ids)

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from crawlens import schemas
 from crawlens.config import TEXT_TERMS
-from crawlens.functions.text import term_frequency
 from crawlens.operators import records
 from crawlens.plans.index_jobs import topic_pages
 from crawlens.session import results_root
-from crawlens.sources.storage import CrawlTable
-from crawlens.sources.tables import read_wat_records, read_wet_records, study_crawl_ids
+from crawlens.sources.storage import CrawlTable, new_run
+from crawlens.sources.tables import index_scan, read_wat_records, read_wet_records, study_crawl_ids
 
 
 def _pages(spark: SparkSession, tables_dir: str, crawls=None, **selection_args) -> DataFrame:
@@ -33,10 +32,10 @@ def validate_wet_records(spark: SparkSession, tables_dir: str, out_root: str | N
     """Status of every text record.  Accepted records are written to
     ``wet_records_checked/status=ok`` and quarantined ones, with their status, to the
     other ``status=`` folders, in one write."""
-    path = f"{out_root or results_root(spark, tables_dir)}/wet_records_checked"
+    path = new_run(f"{out_root or results_root(spark, tables_dir)}/wet_records_checked")
     checked = records.wet_status(read_wet_records(spark, tables_dir))
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.parquet(path).select("file", "record_no", "target_uri", "status")
+    checked.write.partitionBy("status").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("file", "record_no", "target_uri", "status")
 
 
 VALIDATE_WET_RECORDS_SQL = """
@@ -52,10 +51,10 @@ FROM wet_records
 
 def validate_wat_records(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Status of every metadata record, written as accepted and quarantined folders."""
-    path = f"{out_root or results_root(spark, tables_dir)}/wat_records_checked"
+    path = new_run(f"{out_root or results_root(spark, tables_dir)}/wat_records_checked")
     checked = records.wat_status(read_wat_records(spark, tables_dir))
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.parquet(path).select("file", "record_no", "target_uri", "status", "envelope_type")
+    checked.write.partitionBy("status").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("file", "record_no", "target_uri", "status", "envelope_type")
 
 
 def parse_wat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,8 +140,7 @@ def page_frequency(
     **selection_args,
 ) -> DataFrame:
     """(crawl, url, word_frequency) of every fetched topic page; zeros are kept."""
-    text = fetch_text(spark, tables_dir, crawls, **selection_args)
-    return text.select("crawl", "url", term_frequency(F.col("text"), tuple(terms)))
+    return records.score_pages(_pages(spark, tables_dir, crawls, **selection_args), read_wet_records(spark, tables_dir), tuple(terms))
 
 
 PAGE_TERM_FREQUENCY_SQL = f"""
@@ -154,6 +152,22 @@ FROM ({FETCH_TEXT_SQL})
 """
 
 
+def missed_topic_pages(spark: SparkSession, tables_dir: str, tld: str = "uk", term: str = "covid", section: str = "/news/", terms: Iterable[str] = TEXT_TERMS) -> DataFrame:
+    """Pages that write about the topic although their URL doesn't pass the topic filter, with what it lacks."""
+    lowered = F.lower("url")
+    lacks = {"lacks_term": ~lowered.contains(term), "lacks_section": ~lowered.contains(section)}
+    others = index_scan(spark, tables_dir).where((F.col("url_host_tld") == tld) & (lacks["lacks_term"] | lacks["lacks_section"]))
+    scored = records.score_pages(records.page_inputs(others), read_wet_records(spark, tables_dir), tuple(terms))
+    return scored.where("word_frequency > 0").withColumns(lacks)
+
+
+MISSED_TOPIC_PAGES_SQL = f"""
+SELECT *, NOT contains(lower(url), 'covid') AS lacks_term, NOT contains(lower(url), '/news/') AS lacks_section
+FROM ({PAGE_TERM_FREQUENCY_SQL.replace("AND contains(lower(url), 'covid') AND contains(lower(url), '/news/')", "AND NOT (contains(lower(url), 'covid') AND contains(lower(url), '/news/'))")})
+WHERE word_frequency > 0
+"""
+
+
 def frequency_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> CrawlTable:
     return CrawlTable(spark, out_root or results_root(spark, tables_dir), "news_word_frequency", schemas.WORD_FREQUENCY)
 
@@ -192,7 +206,7 @@ def resume_term_frequency(
     **selection_args,
 ) -> DataFrame:
     """Finish a stopped relevance run: skip crawls committed with the same parameters,
-    redo the rest (a partially written crawl is replaced whole).  Returns the whole
+    redo the rest whole.  Returns the whole
     stored table."""
     ids = crawl_ids_list(spark, tables_dir, crawls)
     table = frequency_table(spark, tables_dir, out_root)

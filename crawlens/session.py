@@ -97,3 +97,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a fresh folder and read them back.
+
+    Unlike a checkpoint, a table on disk has a known size, so Spark can tell whether it
+    is small enough to broadcast before it shuffles the other side of a join."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,6 +38,10 @@ RECORD_DDL = (
 
 ARCHIVE_RECORDS = "path string, record_no bigint, warc_type string, target_uri string, status string, payload binary"
 
+RECORD_INDEX = "path string, record_no bigint, offset bigint, length bigint, warc_type string, target_uri string, status string"
+
+INDEX_SCHEMA = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("warc_type", pa.string()), ("target_uri", pa.string()), ("status", pa.string())])
+
 
 def read_archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of archive files (gzip is decoded by the text source), with their file."""
@@ -57,7 +61,7 @@ def line_counts_of_contents(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, data in zip(batch.column("path"), batch.column("data")):
                 lines, last = 0, b"\n"
-                for member, _ in gzip_members(io.BytesIO(data.as_py() or b"")):
+                for member, _, _ in gzip_members(io.BytesIO(data.as_py() or b"")):
                     lines += member.count(b"\n")
                     last = member[-1:] or last
                 yield pa.RecordBatch.from_pydict({"file": [path.as_py()], "lines": [lines + (last != b"\n")]})
@@ -72,22 +76,27 @@ def _open(path: str):
     return filesystem.open_input_stream(inner, compression=None)
 
 
-def gzip_members(stream, chunk: int = 1 << 20) -> Iterator[tuple[bytes, str | None]]:
-    """Each gzip member's bytes, with ``truncated`` if it breaks off.
+def gzip_members(stream, chunk: int = 1 << 20) -> Iterator[tuple[bytes, str | None, int]]:
+    """Each gzip member's bytes, with ``truncated`` if it breaks off, and where it starts in the file.
 
     Bytes that are no gzip give one empty member marked ``bad_header`` and end the file.
     """
     waiting = stream.read(chunk)
+    start, passed = 0, len(waiting)  # of the member, and bytes read so far
     while waiting:
         member, parts = zlib.decompressobj(31), []
         while waiting and not member.eof:
             try:
                 parts.append(member.decompress(waiting))
             except zlib.error:
-                yield b"", "bad_header"
+                yield b"", "bad_header", start
                 return
-            waiting = member.unused_data or stream.read(chunk)
-        yield b"".join(parts), None if member.eof else "truncated"
+            waiting = member.unused_data
+            if not waiting:
+                waiting = stream.read(chunk)
+                passed += len(waiting)
+        yield b"".join(parts), None if member.eof else "truncated", start
+        start = passed - len(waiting)
 
 
 def parse_record(member: bytes, damage: str | None = None) -> dict:
@@ -117,8 +126,8 @@ def parse_record(member: bytes, damage: str | None = None) -> dict:
 
 def _records(stream, name: str) -> Iterator[dict]:
     """Records of one archive, in file order.  A damaged record changes no other."""
-    for number, member in enumerate(gzip_members(stream)):
-        yield {"file": name, "record_no": number} | parse_record(*member)
+    for number, (member, damage, start) in enumerate(gzip_members(stream)):
+        yield {"file": name, "record_no": number, "start": start} | parse_record(member, damage)
 
 
 def _batches(wanted: frozenset[str] | None, max_rows: int, max_bytes: int):
@@ -155,11 +164,12 @@ def read_archive_records(
     return spread.mapInArrow(_batches(wanted, max_rows, max_bytes), RECORD_DDL)
 
 
-def records_of_contents(files: DataFrame) -> DataFrame:
+def records_of_contents(files: DataFrame, wanted: UrlFilter | None = None) -> DataFrame:
     """Records of archives held in a table (``path``, and ``data`` with the file's bytes).
 
     One row per gzip member: path, record_no (from 0), warc_type, target_uri, status
-    (``ok``, ``truncated`` or ``bad_header``) and payload (null unless ``ok``).
+    (``ok``, ``truncated`` or ``bad_header``) and payload (null unless ``ok``).  With
+    ``wanted``, records of URLs that the filter excludes are left out where they are read.
     """
     schema = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("warc_type", pa.string()), ("target_uri", pa.string()), ("status", pa.string()), ("payload", pa.binary())])
 
@@ -167,8 +177,72 @@ def records_of_contents(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, data in zip(batch.column("path"), batch.column("data")):
                 records = _records(io.BytesIO(data.as_py() or b""), path.as_py())
+                if wanted is not None:
+                    records = (r for r in records if wanted.may_hold(r.get("target_uri")))
                 while some := list(islice(records, 500)):
                     rows = [r | {"path": r["file"], "status": r["error"] or "ok", "payload": None if r["error"] else r["payload"]} for r in some]
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return files.select("path", "data").mapInArrow(run, ARCHIVE_RECORDS)
+
+
+class UrlFilter:
+    """A fixed 16 MB table of bits that says which URLs may be wanted, however many there are.
+
+    One bit stands for all URLs with the same checksum modulo 2**27, so some unwanted ones
+    pass; a join must still decide.
+    """
+
+    BITS = 27
+
+    def __init__(self, urls: DataFrame, column: str = "url"):
+        bit = F.crc32(F.col(column).cast("binary")) % F.lit(1 << self.BITS)
+        bits = urls.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        self.buckets = {r["bucket"]: bytes(r["bits"]) for r in bits.collect()}
+
+    def may_hold(self, url: str | None) -> bool:
+        if url is None:
+            return False
+        # Bit n is position (n - 1) % 32768 of bucket 1 + (n - 1) // 32768; bit 0 is in bucket 0.
+        bit = zlib.crc32(url.encode("utf-8", "replace")) % (1 << self.BITS)
+        bucket, position = (1 + (bit - 1) // 32768, (bit - 1) % 32768) if bit else (0, 0)
+        bits = self.buckets.get(bucket)
+        return bits is not None and bool(bits[position // 8] >> position % 8 & 1)
+
+
+def record_index(files: DataFrame) -> DataFrame:
+    """Where each record lies in its archive: path, record_no, offset, length (up to the
+    next record or the file's end), warc_type, target_uri and status."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, data in zip(batch.column("path"), batch.column("data")):
+                raw = data.as_py() or b""
+                rows = [{"path": path.as_py(), "status": r["error"] or "ok"} | {k: r.get(k) for k in ("record_no", "start", "warc_type", "target_uri")} for r in _records(io.BytesIO(raw), "")]
+                for row, end in zip(rows, [*(r["start"] for r in rows[1:]), len(raw)]):
+                    row |= {"offset": row["start"], "length": end - row["start"]}
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema=INDEX_SCHEMA)
+
+    return files.select("path", "data").mapInArrow(run, RECORD_INDEX)
+
+
+def read_indexed(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Payloads of single records, unpacking only these: ``entries`` (path, offset, length
+    and any other columns) with ``payload``, null where the record is damaged.
+
+    The bytes are cut from the file before they leave its row, so no archive is shuffled
+    as long as the entries' files are few enough to broadcast.
+    """
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = []
+            for cut in batch.column("cut"):
+                record = parse_record(*next(gzip_members(io.BytesIO(cut.as_py() or b"")), (b"", "bad_header"))[:2])
+                payloads.append(None if record["error"] else record["payload"])
+            yield batch.drop_columns(["cut"]).append_column("payload", pa.array(payloads, pa.binary()))
+
+    cut = F.substring("data", F.col("offset").cast("int") + 1, F.col("length").cast("int"))
+    found = files.select("path", "data").join(entries, "path").select(*entries.columns, cut.alias("cut"))
+    return found.mapInArrow(unpack, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.schema) + ", payload binary")

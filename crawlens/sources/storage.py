@@ -1,12 +1,12 @@
-"""Stored stage results: Parquet tables partitioned by crawl.
-
-A rerun replaces exactly the crawls it processed, empty ones included, and leaves every
-other crawl as it was.  Each crawl's partition is swapped in when Spark commits the job
-(dynamic partition overwrite stages the new files first), so a crawl holds either its old
-rows or its new ones.  After a successful write a commit row (crawl, rows, run id) is
-appended to the table's log, with the parameters the rows were made with; a crawl whose
-stored row count and parameters match its last commit is complete, which is what a
-restarted job uses to skip finished crawls.
+"""Stored stage results: Parquet tables partitioned by crawl, in one folder for each run.
+
+A run writes the crawls it processed to a folder of its own, ``run=<id>/crawl=<crawl>``,
+and then appends one row per crawl (crawl, rows, run id) to the table's log, with the
+parameters the rows were made with.  The log names the run that holds each crawl's
+current rows, so a rerun replaces exactly the crawls it processed, empty ones included,
+a stopped run leaves nothing behind that would be read, and results read earlier stay
+readable whatever runs later.  A restarted job skips the crawls that the log names with
+its own parameters.  Folders of replaced runs stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,64 +48,44 @@ class CrawlTable:
 
     # ------------------------------------------------------------------ reading
     def read(self, crawls: Iterable[str] | None = None) -> DataFrame:
-        if exists(self.spark, self.path):
-            df = self.spark.read.schema(self.schema).parquet(self.path)
-        else:
-            df = self.spark.createDataFrame([], self.schema)
-        if crawls is not None:
-            df = df.where(F.col("crawl").isin(list(crawls)))
-        return df.select("crawl", *[c for c in self.schema.fieldNames() if c != "crawl"])
+        """The current rows of the given crawls, or of all."""
+        columns = ["crawl", *[c for c in self.schema.fieldNames() if c != "crawl"]]
+        paths = [f"{self.path}/run={r.run_id}/crawl={r.crawl}" for r in self._current(crawls).where("rows > 0").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).select(columns)
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*sorted(paths))
+        return stored.select(columns)
 
     def commits(self) -> DataFrame:
         if exists(self.spark, self.log_path):
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
         return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _current(self, crawls: Iterable[str] | None = None) -> DataFrame:
+        """Each crawl's last commit."""
+        log = self.commits() if crawls is None else self.commits().where(F.col("crawl").isin(list(crawls)))
+        last = log.groupBy("crawl").agg(F.max_by(F.struct("rows", "run_id", "parameters"), F.struct("committed_at", "run_id")).alias("last"))
+        return last.select("crawl", "last.*")
+
     def complete_crawls(self, crawls: Iterable[str], parameters: str = "") -> set[str]:
-        """Crawls whose stored rows match their last commit, made with ``parameters``; at
-        most one row per crawl reaches the driver."""
-        wanted = list(crawls)
-        last = (
-            self.commits()
-            .where(F.col("crawl").isin(wanted))
-            .groupBy("crawl")
-            .agg(F.max_by(F.struct("rows", "parameters"), "committed_at").alias("last"))
-            .where(F.coalesce("last.parameters", F.lit("")) == parameters)
-            .select("crawl", "last.rows")
-        )
-        stored = self.read(wanted).groupBy("crawl").agg(F.count(F.lit(1)).alias("stored"))
-        both = last.join(stored, "crawl", "left").where(F.coalesce("stored", F.lit(0)) == F.col("rows"))
-        return {r.crawl for r in both.select("crawl").collect()}
+        """Crawls whose current rows were made with ``parameters``."""
+        same = F.coalesce("parameters", F.lit("")) == parameters
+        return {r.crawl for r in self._current(crawls).where(same).collect()}
 
     # ------------------------------------------------------------------ writing
     def replace(self, df: DataFrame, crawls: Iterable[str], parameters: str = "") -> dict[str, int]:
-        """Replace the partitions of ``crawls`` with the rows of ``df`` (which must hold
-        only those crawls); returns rows written per crawl.  ``parameters`` is logged."""
+        """Make the rows of ``df`` the current ones of ``crawls``; rows of other crawls are
+        left out.  Returns the rows written per crawl.  ``parameters`` is logged."""
         crawls = list(dict.fromkeys(crawls))
-        data = df.select(*self.schema.fieldNames()).where(F.col("crawl").isin(crawls))
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = {r.crawl: r.n for r in data.groupBy("crawl").agg(F.count(F.lit(1)).alias("n")).collect()}
-            if counts:
-                (
-                    data.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("crawl")
-                    .parquet(self.path)
-                )
-            body = T.StructType([f for f in self.schema.fields if f.name != "crawl"])
-            for crawl in crawls:
-                part = f"{self.path}/crawl={crawl}"
-                if crawl not in counts and exists(self.spark, part):
-                    # Overwriting the partition folder with no rows removes the old crawl.
-                    self.spark.createDataFrame([], body).write.mode("overwrite").parquet(part)
-            self._log({c: counts.get(c, 0) for c in crawls}, parameters)
-            return {c: counts.get(c, 0) for c in crawls}
-        finally:
-            data.unpersist()
-
-    def _log(self, counts: dict[str, int], parameters: str) -> None:
         run_id = uuid.uuid4().hex
+        path = f"{self.path}/run={run_id}"
+        df.select(*self.schema.fieldNames()).where(F.col("crawl").isin(crawls)).write.partitionBy("crawl").parquet(path)
+        written = self.spark.read.schema(self.schema).parquet(path).groupBy("crawl").agg(F.count(F.lit(1)).alias("n"))
+        counts = dict.fromkeys(crawls, 0) | {r.crawl: r.n for r in written.collect()}
+        self._log(counts, run_id, parameters)
+        return counts
+
+    def _log(self, counts: dict[str, int], run_id: str, parameters: str) -> None:
         rows = [(c, int(n), run_id) for c, n in counts.items()]
         log = self.spark.createDataFrame(rows, "crawl string, rows bigint, run_id string").withColumns(
             {"committed_at": F.current_timestamp(), "parameters": F.lit(parameters)}
@@ -114,10 +93,15 @@ class CrawlTable:
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
+def new_run(path: str) -> str:
+    """A folder of its own for one run's rows, so that earlier runs' rows stay readable."""
+    return f"{path}/run={uuid.uuid4().hex}"
+
+
 def export_rows(df: DataFrame, path: str, fmt: str) -> None:
     """Write rows for an outside consumer, one folder per crawl: JSON lines, or CSV
     without a header row."""
-    writer = df.write.mode("overwrite").partitionBy("crawl")
+    writer = df.write.partitionBy("crawl")
     if fmt == "json":
         writer.json(path)
     elif fmt == "csv":

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import random
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,14 @@ RESOLVED = {
     "javascript:void(0)": "javascript:void(0)",
     "./": "http://a.uk/news/",
     "c/./d/../e": "http://a.uk/news/c/e",
+    "HTTP://H.uk/a/../b": "http://H.uk/a/../b",
+    "HTTPS://H.uk/a": "HTTPS://H.uk/a",
+    "//h.uk/a/../b": "http://h.uk/a/../b",
+    "http:foo": "http://a.uk/news/foo",
+    " \t/a\nb": "http://a.uk/ab",
+    "c?#f": "http://a.uk/news/c#f",
+    "g//h": "http://a.uk/news/g/h",
+    "/g//h": "http://a.uk/g//h",
 }
 
 
@@ -38,6 +48,19 @@ def test_resolution(spark):
     assert [r.ok for r in bad.select(is_parsable(F.col("l")).alias("ok")).collect()] == [False, True, True]
 
 
+def test_random_links_resolve_as_in_the_standard_library(spark):
+    rng = random.Random(3)
+    parts = ["http:", "HTTP:", "https:", "//", "/", "/", "h.uk", "a", "b", "..", ".", "?", "#", "x=1", " ", "\t", "c"]
+    made = {"".join(rng.choice(parts) for _ in range(rng.randrange(1, 9))) for _ in range(4000)}
+    bases = [BASE, "http://a.uk", "http://a.uk/x//y/z/", "http://a.uk/n?q#f"]
+    pairs = [(rng.choice(bases), link) for link in made]
+    rows = with_resolved(spark.createDataFrame(pairs, "b string, l string"), "b", "l", "r").collect()
+    # Above the root the standard library also drops an empty segment, which RFC 3986 keeps.
+    climbs = lambda link: ".." in link and "//" in link
+    differ = [(r.b, r.l, r.r, urljoin(r.b, r.l)) for r in rows if r.r != urljoin(r.b, r.l) and not climbs(r.l)]
+    assert not differ, (len(differ), differ[:10])
+
+
 def test_http_host(spark):
     df = spark.createDataFrame([("HTTPS://User@WWW.A.uk:8080/x?y",), ("mailto:a@b",), ("http://b.uk",)], "u string")
     assert [r.h for r in df.select(http_host(F.col("u")).alias("h")).collect()] == ["www.a.uk", None, "b.uk"]

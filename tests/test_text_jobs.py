@@ -95,9 +95,20 @@ def test_crawl_table_replace_and_resume(spark):
     got = sorted((r.crawl, r.url) for r in table.read().collect())
     assert got == [("c1", "z"), ("c3", "c")]
     assert table.complete_crawls(["c1", "c2", "c3"]) == {"c1", "c2", "c3"}
-    # a partial write after the last commit makes the crawl incomplete
-    spark.createDataFrame([("extra", 0.5)], "url string, word_frequency double").write.mode("append").parquet(f"{table.path}/crawl=c3")
-    assert table.complete_crawls(["c1", "c2", "c3"]) == {"c1", "c2"}
+    # what a stopped run wrote without a commit is not read
+    spark.createDataFrame([("extra", 0.5)], "url string, word_frequency double").write.parquet(f"{table.path}/run=stopped/crawl=c3")
+    assert sorted((r.crawl, r.url) for r in table.read().collect()) == got
+    assert table.complete_crawls(["c1", "c4"]) == {"c1"} and not table.complete_crawls(["c1"], "other parameters")
+
+
+def test_results_stay_readable_whatever_runs_later(spark):
+    root = new_run_dir(spark, "test-readable")
+    table = CrawlTable(spark, root, "news_word_frequency", schemas.WORD_FREQUENCY)
+    table.replace(spark.createDataFrame([("a", 0.1, "c1"), ("b", 0.2, "c2")], schemas.WORD_FREQUENCY), ["c1", "c2"])
+    before = table.read()
+    table.replace(spark.createDataFrame([("z", 0.9, "c1")], schemas.WORD_FREQUENCY), ["c1", "c2"])
+    assert sorted(r.url for r in before.collect()) == ["a", "b"]
+    assert [r.url for r in table.read().collect()] == ["z"]
 
 
 def test_resume_and_overwrite_jobs(spark, sf001):
@@ -109,9 +120,9 @@ def test_resume_and_overwrite_jobs(spark, sf001):
     # start: first crawl complete, second crawl partly written without a commit
     T.page_term_frequency(spark, sf001, crawls[:1], out_root=root)
     part = [r for r in wanted_rows if r[0] == crawls[-1]][:1]
-    spark.createDataFrame([(u, f) for _, u, f in part] + [("junk", 1.0)], "url string, word_frequency double").write.mode(
-        "append"
-    ).parquet(f"{root}/news_word_frequency/crawl={crawls[-1]}")
+    spark.createDataFrame([(u, f) for _, u, f in part] + [("junk", 1.0)], "url string, word_frequency double").write.parquet(
+        f"{root}/news_word_frequency/run=stopped/crawl={crawls[-1]}"
+    )
     out = T.resume_term_frequency(spark, sf001, out_root=root)
     got = sorted((r.crawl, r.url, r.word_frequency) for r in out.collect())
     assert got == wanted_rows
