@@ -10,6 +10,9 @@ A statement that fails this, but still reads like a licence, is ``unknown``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -38,8 +41,10 @@ NAMES = {
 }
 #: Every notice has one of these, so a text without any states no licence.
 CUES = r"(?i)licen[sc]|copyright|spdx|reserved|permi|redistribut|public\s+domain|apache|\bmit\b|\bbsd|\bgnu\b|\bgpl|mozilla|\bmpl|\bcc|creative|attribution"
+#: Letters that every cue has; looking for them first is far quicker than the pattern.
+CUE_PARTS = ("licen", "copyright", "spdx", "reserved", "permi", "redistribut", "public", "apache", "mit", "bsd", "gnu", "gpl", "mozilla", "mpl", "cc", "creative", "attribution")
 #: Words in a window and between the starts of two; any notice lies whole in one of them.  Lines that a window may reach.
-WINDOW, STEP, REACH = 48, 20, 8
+WINDOW, STEP, REACH = 48, 20, 24
 NONE = "none"
 FEATURES = 1 << 14
 #: Words of other lines that stand beside a notice in the training lines, and ordinary lines to learn from and to calibrate on.
@@ -58,6 +63,11 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.coalesce(pairs, F.array().cast("array<string>")))
 
 
+def has_cue(text: Column) -> Column:
+    lowered = F.lower(text)
+    return reduce(or_, (lowered.contains(part) for part in CUE_PARTS)) & text.rlike(CUES)
+
+
 def lines(docs: DataFrame) -> DataFrame:
     """Every line that has a word, as (doc_id, line, words, terms); lines count from 0."""
     split = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "content"))
@@ -88,24 +98,30 @@ def passages(docs: DataFrame) -> DataFrame:
 
     Each line is read alone, and in windows that start in it and run on to the paragraph's
     end.  Of a window only words that notices use are kept, so the text around doesn't count.
+    Lines from which no window reaches a cue are passed over.
     """
-    split = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.split("text", "\n").alias("all"))
-    around = F.transform("all", lambda line, i: F.struct(line.alias("own"), F.get(F.split(F.array_join(F.slice("all", i + 1, F.lit(REACH)), "\n"), r"\n\s*\n"), F.lit(0)).alias("on")))
-    each = split.select("doc_id", F.posexplode(around).alias("line", "at")).select("doc_id", "line", line_words(F.col("at.own")).alias("own"), line_words(F.col("at.on")).alias("on")).where(F.size("own") > 0)
+    split = docs.where(has_cue(F.col("text"))).select("doc_id", F.split("text", "\n").alias("all"))
+    split = split.withColumn("cued", F.filter(F.transform("all", lambda line, i: F.when(line.rlike(CUES), i)), lambda i: i.isNotNull()))
+    # Line numbers before each cue, in reach of it.
+    near = F.array_distinct(F.flatten(F.transform("cued", lambda i: F.sequence(F.greatest(i - REACH + 1, F.lit(0)), i))))
+    around = F.transform(near, lambda i: F.struct(i.alias("line"), F.get("all", i).alias("own"), F.get(F.split(F.array_join(F.slice("all", i + 1, F.lit(REACH)), "\n"), r"\n\s*\n"), F.lit(0)).alias("on")))
+    each = split.select("doc_id", F.explode(around).alias("at")).select("doc_id", "at.line", line_words(F.col("at.own")).alias("own"), line_words(F.col("at.on")).alias("on")).where(F.size("own") > 0)
     known = docs.sparkSession.createDataFrame([(n,) for ns in NOTICES.values() for n in ns], "notice string").select(F.explode(line_words(F.col("notice")))).distinct()
-    known = F.split(F.lit(" ".join(sorted(r[0] for r in known.collect()))), " ")
-    windows = F.transform(F.sequence(F.lit(1), F.size("own"), F.lit(STEP)), lambda at: F.struct(F.lit(True).alias("wrapped"), F.filter(F.slice("on", at, F.lit(WINDOW)), lambda w: F.array_contains(known, w)).alias("words")))
+    known = sorted(r[0] for r in known.collect())
+    windows = F.transform(F.sequence(F.lit(1), F.size("own"), F.lit(STEP)), lambda at: F.struct(F.lit(True).alias("wrapped"), F.filter(F.slice("on", at, F.lit(WINDOW)), lambda w: w.isin(known)).alias("words")))
     alone = F.array(F.struct(F.lit(False).alias("wrapped"), F.col("own").alias("words")))
     return each.select("doc_id", "line", F.explode(F.concat(alone, windows)).alias("read")).select("doc_id", "line", "read.*").where(F.size("words") > 0)
 
 
 def readings(read: DataFrame) -> DataFrame:
     """Add ``asked`` and terms: one row for each family named if there are several, else one with a null."""
-    each = []
+    each, joined = [], F.concat_ws(" ", "words")
     for family, name in NAMES.items():
         others = "|".join(n for f, n in NAMES.items() if f != family)
         without = F.filter("words", lambda w: ~w.rlike(others))
-        each.append(F.when(F.exists("words", lambda w: w.rlike(name)), F.struct(F.lit(family).alias("asked"), without.alias("words"))))
+        # One search in the joined words is far quicker than one for each word.
+        among = name.replace("^", "(?<![^ ])").replace("$", "(?![^ ])")
+        each.append(F.when(joined.rlike(among), F.struct(F.lit(family).alias("asked"), without.alias("words"))))
     read = read.withColumn("named", F.array_compact(F.array(*each)))
     whole = F.array(F.struct(F.lit(None).cast("string").alias("asked"), F.col("words")))
     asked = read.select("doc_id", "line", "wrapped", F.explode(F.when(F.size("named") > 1, F.col("named")).otherwise(whole)).alias("one"))
@@ -114,7 +130,9 @@ def readings(read: DataFrame) -> DataFrame:
 
 def licence_statements(docs: DataFrame) -> DataFrame:
     """Licence statements of every document: one row per statement and family (doc_id, line, family, probability, match)."""
-    sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY)
+    # Ids are chosen first, so that only the chosen texts are gathered.
+    chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY)
+    sample = docs.join(F.broadcast(chosen.distinct()), "doc_id")
     plain = lines(sample).where(~F.exists("words", lambda w: w.rlike("licen[sc]|copyright|spdx|reserved|permi"))).select("terms").limit(ORDINARY)
     model, families, limit = train(plain)
     scored = model.transform(readings(passages(docs))).withColumn("chance", vector_to_array("probability")).drop("probability").where(F.get("chance", F.lit(0)) < 0.5)
