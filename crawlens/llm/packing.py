@@ -85,13 +85,25 @@ class OpenSequences:
         return room, self.by_room[room].pop()
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece; lengths are 1 to ``capacity``."""
+def best_fit_decreasing(lengths: np.ndarray, capacity: int, owners: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each piece; lengths are 1 to ``capacity``.
+
+    Pieces of one owner never share a sequence; a new one is opened if need be, which later pieces fill.
+    """
     opened, n = OpenSequences(capacity), 0
+    held: set[tuple] = set()
     sequence, offset = np.zeros(len(lengths), "int64"), np.zeros(len(lengths), "int64")
     for i in np.argsort(-lengths, kind="stable"):
         length = int(lengths[i])
-        room, number = opened.take(length) or (capacity, n)
+        passed, found = [], opened.take(length)
+        while found and owners is not None and (found[1], owners[i]) in held:
+            passed.append(found)
+            found = opened.take(length)
+        room, number = found or (capacity, n)
+        for other in passed:
+            opened.put(*other)
+        if owners is not None:
+            held.add((number, owners[i]))
         n += number == n
         sequence[i], offset[i] = number, capacity - room
         if room > length:
@@ -111,11 +123,12 @@ def pack(pieces: DataFrame, capacity: int = 4096, sequences_per_group: int = 512
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"], kind="stable")
-        sequence, rows["offset"] = best_fit_decreasing(rows["length"].to_numpy(), capacity)
+        sequence, rows["offset"] = best_fit_decreasing(rows["length"].to_numpy(), capacity, rows["doc_id"].to_numpy())
         rows["sequence_id"] = rows.pop("deal").astype("int64") * 2**32 + sequence
         return rows
 
-    dealt = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+    # The row's own number parts copies of a document, which would else always meet in one group.
+    dealt = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece", "length", F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("deal").applyInPandas(packed, schema + ", offset long, sequence_id long")
 
 

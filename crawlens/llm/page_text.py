@@ -85,20 +85,27 @@ def is_article(features: tuple[float, ...]) -> bool:
 
 
 class BlockReader(HTMLParser):
-    """Collects a page's text blocks as (part, text, words inside links)."""
+    """Collects a page's text blocks as (part, text, words inside links).
 
-    def __init__(self):
+    Parts are numbered as they open.  ``holders`` are parts that only their class or a form
+    tag sets beside the article, but that hold a headline or an article themselves; those
+    in ``cleared`` count as neutral.
+    """
+
+    def __init__(self, cleared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.cleared, self.holders, self.doubtful, self.opened = cleared, set(), {}, 0
         self.blocks: list[tuple[int, str, int]] = []
         self.parts: list[tuple[str, int]] = [("", NEUTRAL)]
         self.text: list[str] = []
-        self.linked, self.in_link, self.unseen = 0, False, ""
+        #: How many parts were open when the current link began, 0 outside links.
+        self.linked, self.in_link, self.unseen = 0, 0, ""
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((self.parts[-1][1], text, self.linked))
-        self.text, self.linked, self.in_link = [], 0, False
+        self.text, self.linked = [], 0
 
     def part(self, tag: str, attributes: dict[str, str | None]) -> int:
         """Nothing inside a part beside the article is article text again."""
@@ -108,9 +115,11 @@ class BlockReader(HTMLParser):
         role = (attributes.get("role") or "").lower()
         marks = set(re.split(r"[^a-z0-9]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style") or "")
-        if tag in SIDE_TAGS or role in SIDE_ROLES or hidden or (tag == "header" and around != ARTICLE):
+        if (tag in SIDE_TAGS and tag != "form") or role in SIDE_ROLES or hidden or (tag == "header" and around != ARTICLE):
             return BESIDE
-        if tag not in ("html", "body", "main") and marks & SIDE_WORDS and not marks & {"has", "with", "no", "without"}:
+        marked = tag not in ("html", "body", "main") and marks & SIDE_WORDS and not marks & {"has", "with", "no", "without"}
+        if (tag == "form" or marked) and self.opened not in self.cleared:
+            self.doubtful[len(self.parts)] = self.opened
             return BESIDE
         return ARTICLE if tag in ("article", "main") or role in ("main", "article") or marks & ARTICLE_WORDS else around
 
@@ -121,10 +130,13 @@ class BlockReader(HTMLParser):
             self.end_block()
         if tag in UNSEEN:
             self.unseen = tag
-        elif tag in CONTAINERS:
+        if tag in ("article", "main", "h1"):
+            self.holders |= {part for depth, part in self.doubtful.items() if depth < len(self.parts)}
+        if tag in CONTAINERS:
+            self.opened += 1
             self.parts.append((tag, self.part(tag, dict(attrs))))
         elif tag == "a":
-            self.in_link = True
+            self.in_link = len(self.parts)
         elif tag == "br":
             self.text.append(" ")
 
@@ -140,10 +152,13 @@ class BlockReader(HTMLParser):
         if tag in BREAKS:
             self.end_block()
         if tag == "a":
-            self.in_link = False
+            self.in_link = 0
         elif any(tag == name for name, _ in self.parts):
             while self.parts.pop()[0] != tag:
                 pass
+            self.doubtful = {depth: part for depth, part in self.doubtful.items() if depth < len(self.parts)}
+            if len(self.parts) < self.in_link:  # the link was never closed
+                self.in_link = 0
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -152,14 +167,19 @@ class BlockReader(HTMLParser):
                 self.linked += len(data.split())
 
 
-def main_text(html: str | None) -> str:
-    """Article text of a page: its blocks in page order, joined by one space."""
-    reader = BlockReader()
+def main_text(html: str | None, cleared: frozenset[int] = frozenset()) -> str:
+    """Article text of a page: its blocks in page order, joined by one space.
+
+    A page may wrap its article in a part that looks like a side part, such as a form or a
+    layout named after its sidebar.  Where nothing else is found, such parts are opened.
+    """
+    reader = BlockReader(cleared)
     reader.feed(html or "")
     reader.close()
     reader.end_block()
     shape = [(0, 0.0), *((n := len(text.split()), min(1.0, linked / n)) for _, text, linked in reader.blocks), (0, 0.0)]
-    return " ".join(text for i, (part, text, _) in enumerate(reader.blocks) if is_article((part, *shape[i + 1], *shape[i], *shape[i + 2])))
+    found = " ".join(text for i, (part, text, _) in enumerate(reader.blocks) if is_article((part, *shape[i + 1], *shape[i], *shape[i + 2])))
+    return main_text(html, cleared | reader.holders) if not found and reader.holders else found
 
 
 def page_text(html: Column) -> Column:

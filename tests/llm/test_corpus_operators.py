@@ -326,6 +326,24 @@ def test_page_text_keeps_short_article_parts_next_to_links(spark):
     assert [r.text for r in rows] == [" ".join(article)] * 3
 
 
+def test_page_text_finds_articles_inside_parts_that_look_like_side_parts(spark):
+    article = ["Reading room opens", "The harbour office opened a new reading room for the public last week, and visitors came early.", "It holds twelve thousand maps and charts, most of them drawn by hand over two hundred years."]
+    body = f"<article><h1>{article[0]}</h1><p>{article[1]}</p><p>{article[2]}</p></article>"
+    side = "<div class='sidebar'><p>Our weekly letter tells you all about the harbour and its people.</p></div>"
+    related = "<div><a href='/1'><h3>A ship that came back from the north after years</h3></a><a href='/2'><h3>How the old pier was built and who paid for it</h3></a></div>"
+    pages = [f"<body><div class='layout sidebar-right'>{body}{side}</div></body>", f"<body><form>{body}{side}</form></body>", f"<body class='x'><div class='category-search'>{body}</div>{side}</body>", f"<body>{body}{related}</body>"]
+    rows = spark.createDataFrame([(page,) for page in pages], "html string").select(page_text(F.col("html")).alias("text")).collect()
+    assert [r.text for r in rows] == [" ".join(article)] * 4
+
+
+def test_copies_are_packed_apart(spark):
+    lengths, owners = np.array([40] * 6 + [30] * 6), np.array([1, 1, 1, 2, 2, 3, 4, 4, 5, 5, 6, 6])
+    sequence, offset = best_fit_decreasing(lengths, 100, owners)
+    assert len(set(zip(sequence, owners))) == len(lengths)
+    for s in set(sequence):
+        assert lengths[sequence == s].sum() <= 100
+
+
 def test_labels_that_no_word_explains_leave_an_empty_lexicon(spark):
     rng = random.Random(11)
     rows = [(sentence(rng, 8), i % 4 == 0) for i in range(60)]
