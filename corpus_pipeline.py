@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that most of their nearest labelled neighbours call good.
+    """Documents that their nearest labelled neighbours do not surely call bad.
 
     A document goes only when bad is as sure as good must be elsewhere, so doubtful ones stay.
     """
