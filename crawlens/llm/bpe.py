@@ -19,8 +19,8 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable
-from functools import lru_cache
-from itertools import chain, islice
+from functools import cached_property, lru_cache
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.int64(2**62)
 #: Chunks whose ids a worker remembers, and characters of text whose new words are encoded together.
-REMEMBERED, TOGETHER = 700_000, 4_000_000
+REMEMBERED, TOGETHER = 500_000, 1_000_000
 #: Marks in flattened texts: a chunk without a space before it, a space that is part of a chunk, a special
 #: token, a text that the library cuts.  Unicode keeps these code points free, so texts that hold them count as odd.
 START, SPACE, SPECIAL, ODD = "\ufdd0", "\ufdd1", "\ufdd2", "\ufdd3"
@@ -68,13 +68,11 @@ class BpeVocabulary:
     """
 
     def __init__(self, path: str, plain_specials: bool = False):
-        from tokenizers import Tokenizer
-
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.odd: list[str] = []
         model, ids = spec["model"], spec["model"]["vocab"]
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.specials = {} if plain_specials else {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._read_text_rules(spec)
         self.size = 1 + max([*ids.values(), *(t["id"] for t in spec["added_tokens"])])
@@ -97,6 +95,12 @@ class BpeVocabulary:
         self._hash_rules()
         self.automaton = self._automaton(left, right, made)
 
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _read_text_rules(self, spec: dict) -> None:
         normalizer = spec["normalizer"] or {"normalizers": []}
         steps = {n["type"] for n in normalizer.get("normalizers", [normalizer])}
@@ -296,26 +300,42 @@ class BpeVocabulary:
 
 
 class _Numbers(dict):
-    """Numbers its keys from 0 as they are first asked for."""
+    """Numbers its keys from 0 as they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
 
-    def __missing__(self, key) -> int:
+    def __missing__(self, key: str) -> int:
         self[key] = number = len(self)
+        self.new.append(key)
         return number
 
+    def take_new(self) -> list[str]:
+        new, self.new = self.new, []
+        return new
+
 
 class _Runs:
-    """Runs of ids, by number."""
+    """Runs of ids, by number.  The arrays have room to grow, so that adding a few runs is cheap."""
 
     def __init__(self):
-        self.ids, self.starts, self.counts = np.zeros(0, "uint32"), np.zeros(0, "int64"), np.zeros(0, "int64")
+        self.ids, self.starts, self.counts = np.zeros(1 << 16, "uint32"), np.zeros(1 << 16, "int64"), np.zeros(1 << 16, "int32")
+        self.n_ids = self.n_runs = 0
 
     def append(self, ids: np.ndarray, counts: np.ndarray) -> None:
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts, self.ids = np.concatenate([self.counts, counts]), np.concatenate([self.ids, ids.astype("uint32")])
+        n_ids, n_runs = self.n_ids + len(ids), self.n_runs + len(counts)
+        if n_ids > len(self.ids):
+            self.ids = np.resize(self.ids, n_ids + n_ids // 2)
+        if n_runs > len(self.starts):
+            self.starts, self.counts = (np.resize(x, n_runs + n_runs // 2) for x in (self.starts, self.counts))
+        self.ids[self.n_ids : n_ids] = ids
+        self.starts[self.n_runs : n_runs] = self.n_ids + np.cumsum(counts) - counts
+        self.counts[self.n_runs : n_runs] = counts
+        self.n_ids, self.n_runs = n_ids, n_runs
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs' ids one after another, and how many each has."""
-        counts = self.counts[numbers]
+        counts = self.counts[numbers].astype("int64")
         shift = self.starts[numbers] - np.cumsum(counts) + counts
         return self.ids[np.repeat(shift, counts) + np.arange(counts.sum())], counts
 
@@ -340,6 +360,7 @@ class BpeEncoder:
         for token, number in self.vocabulary.specials.items():
             self.words[SPECIAL + token]
             self.word_ids.append(np.array([number]), np.array([1]))
+        self.words.take_new()
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids (unsigned 32 bits) of all texts one after another, and how many each has; none for a null text."""
@@ -359,13 +380,11 @@ class BpeEncoder:
             self._forget()
         split = pc.split_pattern(pa.array(texts, "string"), " ")
         chunks = split.values.dictionary_encode()
-        known = len(self.chunks)
         numbers = np.fromiter(map(self.chunks.__getitem__, chunks.dictionary.to_pylist()), "int64")
-        new = [self.vocabulary.words_of(chunk) for chunk in islice(self.chunks, known, None)]
-        known = len(self.words)
+        new = [self.vocabulary.words_of(chunk) for chunk in self.chunks.take_new()]
         words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(new)), "int64")
-        if len(self.words) > known:
-            self.word_ids.append(*self.vocabulary.encode_words(list(islice(self.words, known, None))))
+        if unknown := self.words.take_new():
+            self.word_ids.append(*self.vocabulary.encode_words(unknown))
         ids, counts = self.word_ids.take(words)
         self.chunk_ids.append(ids, _sums(counts, np.fromiter(map(len, new), "int64", len(new))))
         ids, counts = self.chunk_ids.take(numbers[chunks.indices.to_numpy()])
