@@ -13,8 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` holds two integer columns; direction, repeats and self-links don't matter.
     Every round points a node's links at its smallest neighbour and then one step further,
-    so the number of rounds grows with the logarithm of the longest path.  Links only ever
-    meet in joins and partial aggregations, so a node with very many links is no hot spot.
+    so the number of rounds grows with the logarithm of the longest path.  The smallest
+    neighbours are stored before they are joined: both sides of a join are then plain
+    shuffles, of which adaptive execution splits one node's many links over several tasks.
     """
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
@@ -24,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return links
         before = state
-        smallest = links.groupBy("node").agg(F.min("root").alias("least"))
+        smallest = checkpointed(links.groupBy("node").agg(F.min("root").alias("least")))
         links = links.join(smallest, "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("x")).select("x.*")
         links = checkpointed(links.where("node != root").distinct())
-        further = links.groupBy("node").agg(F.min("root").alias("further")).withColumnRenamed("node", "root")
+        further = checkpointed(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("further")))
         links = checkpointed(links.join(further, "root", "left").select("node", F.coalesce("further", "root").alias("root")).distinct())

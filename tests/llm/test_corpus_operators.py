@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -273,6 +274,20 @@ def test_quality_on_held_out_texts(spark):
     assert len(odd) == 8 and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_quality_reads_words_and_doubts_unknown_ones(spark):
+    rng = random.Random(12)
+    words = {1: ["river", "meadow", "valley", "harbour", "garden"], 0: ["casino", "jackpot", "winner", "lottery", "betting"]}
+
+    def example(good: int) -> str:
+        return " ".join(rng.choice(words[good]) for _ in range(60)).capitalize() + "."
+
+    model = fit_quality(spark.createDataFrame([(example(i % 2), i % 2) for i in range(300)], "text string, label int"))
+    held = pd.Series([example(i % 2) for i in range(100)])
+    assert ((model.vote(held) >= 0.7) == [bool(i % 2) for i in range(100)]).all()
+    letters_replaced = held[1::2].str.replace("[a-z]", "q", regex=True)
+    assert (abs(model.vote(letters_replaced) - 0.5) < 0.2).all()
+
+
 @pytest.mark.parametrize("fit,score", [(fit_quality, quality_score), (fit_toxicity, toxicity_score)])
 def test_a_classifier_without_examples_is_undecided(spark, fit, score):
     model = fit(spark.createDataFrame([], "text string, label int"))
