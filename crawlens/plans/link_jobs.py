@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crawlens import schemas
 from crawlens.operators import graph, history, links, ranking, records, selection
 from crawlens.operators.centrality import harmonic_centrality
+from crawlens.operators.regions import link_regions
 from crawlens.plans.index_jobs import topic_pages
 from crawlens.plans.text_jobs import crawl_ids_list, page_term_frequency
 from crawlens.session import checkpointed, results_root
@@ -73,6 +74,12 @@ def host_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonic_centrality(host_link_counts(spark, tables_dir))
 
 
+def link_graph_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's group and region in each crawl's pruned link graph."""
+    edges = checkpointed(link_edges_pruned(spark, tables_dir))
+    return link_regions(links.graph_vertices(edges), edges)
+
+
 def dead_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links on fetched pages whose target has since vanished, and since when."""
     return history.dead_links(extracted_links(spark, tables_dir), read_url_index(spark, tables_dir).select("url", "fetch_time", "fetch_status"))
