@@ -350,17 +350,19 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class BpeEncoder:
     """Encodes and decodes texts, remembering what chunks and words seen before encode to."""
 
-    def __init__(self, path: str, plain_specials: bool = False):
-        self.vocabulary = BpeVocabulary(path, plain_specials)
-        self._forget()
+    def __init__(self, path: str, plain_specials: bool = False, remembered: int = REMEMBERED):
+        self.vocabulary, self.remembered = BpeVocabulary(path, plain_specials), remembered
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop what is remembered and give its memory back, so that a worker's next task can have it."""
         self.chunks, self.words, self.chunk_ids, self.word_ids = _Numbers(), _Numbers(), _Runs(), _Runs()
         self.vocabulary.odd.clear()
         for token, number in self.vocabulary.specials.items():
             self.words[SPECIAL + token]
             self.word_ids.append(np.array([number]), np.array([1]))
         self.words.take_new()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids (unsigned 32 bits) of all texts one after another, and how many each has; none for a null text."""
@@ -376,8 +378,8 @@ class BpeEncoder:
 
     def _look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Number the texts' distinct chunks, learn the new ones, then put the texts together."""
-        if len(self.chunks) > REMEMBERED:
-            self._forget()
+        if len(self.chunks) > self.remembered:
+            self.forget()
         split = pc.split_pattern(pa.array(texts, "string"), " ")
         chunks = split.values.dictionary_encode()
         numbers = np.fromiter(map(self.chunks.__getitem__, chunks.dictionary.to_pylist()), "int64")
@@ -396,9 +398,9 @@ class BpeEncoder:
 
 
 @lru_cache(4)
-def encoder(path: str, plain_specials: bool = False) -> BpeEncoder:
+def encoder(path: str, plain_specials: bool = False, remembered: int = REMEMBERED) -> BpeEncoder:
     """One encoder for each file in every Python worker."""
-    return BpeEncoder(path, plain_specials)
+    return BpeEncoder(path, plain_specials, remembered)
 
 
 def bpe_ids(text: Column, path: str) -> Column:

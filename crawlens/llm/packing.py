@@ -21,8 +21,8 @@ from crawlens.session import checkpointed
 #: The id that ends each document.
 END = 1
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-#: Documents whose pieces are sent on together.
-TOGETHER = 1000
+#: Documents whose pieces are sent on together, and chunks of text whose ids a task remembers.
+TOGETHER, REMEMBERED = 1000, 300_000
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
@@ -33,10 +33,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096)
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = encoder(tokenizer_path, remembered=REMEMBERED)
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 part = batch.iloc[at : at + TOGETHER]
-                ids, counts = encoder(tokenizer_path).encode(t or "" for t in part["text"])
+                ids, counts = tokenizer.encode(t or "" for t in part["text"])
                 ends = np.cumsum(counts)
                 ids, ends = np.insert(ids, ends, END).astype("<u4").tobytes(), (4 * (ends + np.arange(1, len(ends) + 1))).tolist()
                 rows = []
@@ -45,6 +46,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096)
                         cut = ids[start : min(end, start + 4 * capacity)]
                         rows.append((doc_id, n, (start - first) // 4, len(cut) // 4, cut))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": part["doc_id"].dtype})
+        tokenizer.forget()
 
     return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
 
