@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from crawlens.operators.regions import link_regions
 
@@ -49,3 +50,17 @@ def test_regions_equal_plain_reachability(spark):
 def test_regions_of_an_empty_graph(spark):
     edges = spark.createDataFrame([], "crawl string, src string, dst string")
     assert link_regions(edges.selectExpr("crawl", "src id"), edges).collect() == []
+
+
+def test_repeated_searches_keep_size_estimates_short(spark, capsys):
+    # The smallest ids stand at alternate ends, so each search finds the group of one page only.
+    chain = "ybdfecaz"
+    links = list(zip(chain, chain[1:]))
+    edges = spark.createDataFrame([("c", *e) for e in links], "crawl string, src string, dst string")
+    vertices = spark.createDataFrame([("c", v) for v in chain], "crawl string, id string")
+    regions = link_regions(vertices, edges)
+    assert {r.id: (r.group_id, r.group_size, r.region) for r in regions.collect()} == expected(links)
+    capsys.readouterr()
+    regions.explain("cost")
+    estimates = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))? ", capsys.readouterr().out)
+    assert estimates and max(int(digits or 0) for digits in estimates) < 1000
